@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import orders
+from tidewater.plans import changes, orders
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -41,4 +41,24 @@ JOBS: dict[str, Job] = {
     "approx_order_total_quantiles": orders.approx_order_total_quantiles,
     "customer_email_duplicates": orders.customer_email_duplicates,
     "order_reference_integrity": orders.order_reference_integrity,
+    "tap_raw_changes": changes.tap_raw_changes,
+    "extract_wrapped_images": changes.extract_wrapped_images,
+    "subscribe_topic_pattern": changes.subscribe_topic_pattern,
+    "change_op_counts": changes.change_op_counts,
+    "malformed_change_messages": changes.malformed_change_messages,
+    "dedupe_change_messages": changes.dedupe_change_messages,
+    "late_change_events": changes.late_change_events,
+    "change_delivery_lag": changes.change_delivery_lag,
+    "most_changed_keys": changes.most_changed_keys,
+    "approx_distinct_keys_per_topic": changes.approx_distinct_keys_per_topic,
+    "current_orders_from_changes": changes.current_orders_from_changes,
+    "current_products_from_changes": changes.current_products_from_changes,
+    "current_customers_from_changes": changes.current_customers_from_changes,
+    "upsert_customer_changes": changes.upsert_customer_changes,
+    "product_history_from_changes": changes.product_history_from_changes,
+    "reconcile_products_with_changes": changes.reconcile_products_with_changes,
+    "snapshot_customer_events": changes.snapshot_customer_events,
+    "diff_customer_snapshots": changes.diff_customer_snapshots,
+    "encode_customer_changes": changes.encode_customer_changes,
+    "customer_snapshot_versions": changes.customer_snapshot_versions,
 }
