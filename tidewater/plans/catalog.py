@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import changes, orders
+from tidewater.plans import changes, orders, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -61,4 +61,13 @@ JOBS: dict[str, Job] = {
     "diff_customer_snapshots": changes.diff_customer_snapshots,
     "encode_customer_changes": changes.encode_customer_changes,
     "customer_snapshot_versions": changes.customer_snapshot_versions,
+    "land_order_images": streams.land_order_images,
+    "land_customer_images": streams.land_customer_images,
+    "land_product_images": streams.land_product_images,
+    "land_images_shared_schema": streams.land_images_shared_schema,
+    "fan_out_change_images": streams.fan_out_change_images,
+    "tail_change_topics": streams.tail_change_topics,
+    "stream_upsert_order_changes": streams.stream_upsert_order_changes,
+    "change_counts_per_hour": streams.change_counts_per_hour,
+    "stream_dedup_change_landing": streams.stream_dedup_change_landing,
 }
