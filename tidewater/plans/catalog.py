@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import changes, orders, streams
+from tidewater.plans import changes, landing, orders, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -70,4 +70,14 @@ JOBS: dict[str, Job] = {
     "stream_upsert_order_changes": streams.stream_upsert_order_changes,
     "change_counts_per_hour": streams.change_counts_per_hour,
     "stream_dedup_change_landing": streams.stream_dedup_change_landing,
+    "read_bronze_orders_csv": landing.read_bronze_orders_csv,
+    "infer_landing_csv_schema": landing.infer_landing_csv_schema,
+    "csv_malformed_lines": landing.csv_malformed_lines,
+    "load_landing_csv": landing.load_landing_csv,
+    "export_customers_csv": landing.export_customers_csv,
+    "replace_products_table": landing.replace_products_table,
+    "synth_customers": landing.synth_customers,
+    "synth_products": landing.synth_products,
+    "synth_orders": landing.synth_orders,
+    "generate_and_load_shop": landing.generate_and_load_shop,
 }
