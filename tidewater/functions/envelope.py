@@ -77,13 +77,30 @@ def with_envelope(df: DataFrame, value: str = "value") -> DataFrame:
     return parsed.withColumn("env", env).drop("_msg")
 
 
+# Passing an explicit parse mode keeps each image parse whole: without options
+# the optimizer splits one from_json into a separate full parse per field read.
+_IMAGE_OPTIONS = {"mode": "PERMISSIVE"}
+
+
+def keep_where(df: DataFrame, condition: Column, columns: list[Column | str]) -> DataFrame:
+    """Rows meeting ``condition``, projected to ``columns``, in one generator step.
+
+    Equivalent to ``df.where(condition).select(*columns)``. A plain filter on
+    parsed fields would be pushed below the projection that parses the
+    message and repeat the JSON parse inside the filter; a generator output
+    cannot be pushed through, so each message is parsed once.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*cols)))))
+
+
 def typed_image(image_json: Column, schema: str, timestamps: list[str]) -> Column:
     """Parse an image's JSON text against ``schema``; timestamp texts become TIMESTAMP_NTZ.
 
     Missing fields and values that do not fit their type are null; fields not
     in the schema are dropped.
     """
-    parsed = F.from_json(image_json, schema)
+    parsed = F.from_json(image_json, schema, _IMAGE_OPTIONS)
     names = [part.strip().split(" ")[0] for part in schema.split(",")]
     fields = []
     for name in names:
@@ -96,4 +113,4 @@ def typed_image(image_json: Column, schema: str, timestamps: list[str]) -> Colum
 
 def image_id(image_json: Column, id_field: str) -> Column:
     """The BIGINT id field of an image, or null."""
-    return F.from_json(image_json, f"{id_field} BIGINT")[id_field]
+    return F.from_json(image_json, f"{id_field} BIGINT", _IMAGE_OPTIONS)[id_field]

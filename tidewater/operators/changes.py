@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.envelope import decoded_text, image_id, lenient_text, typed_image, with_envelope
+from tidewater.functions.envelope import decoded_text, image_id, keep_where, lenient_text, typed_image, with_envelope
 from tidewater.operators.ordered import max_before, next_in_key, quantile_ranges
 from tidewater.schemas import EXAMPLE_IMAGE, TABLES, change_topic
 
@@ -48,8 +48,9 @@ def console_bodies(messages: DataFrame) -> DataFrame:
 def wrapped_images(messages: DataFrame) -> DataFrame:
     """Strict extraction: messages with a non-null ``payload.after``, with op and the image as JSON text."""
     env = with_envelope(messages)
-    return env.where(F.col("env.payload_after").isNotNull()).select(
-        "topic", "partition", "offset", F.col("env.op").alias("op"), F.col("env.payload_after").alias("after"))
+    return keep_where(env, F.col("env.payload_after").isNotNull(),
+                      ["topic", "partition", "offset", F.col("env.op").alias("op"),
+                       F.col("env.payload_after").alias("after")])
 
 
 def image_rows(messages: DataFrame, table: str | None = None, schema: str | None = None,
@@ -67,7 +68,7 @@ def image_rows(messages: DataFrame, table: str | None = None, schema: str | None
     timestamps = list(timestamps if timestamps is not None else spec.get("timestamps", []))
     env = with_envelope(messages)
     image = F.col("env.payload_after") if envelope == "wrapped" else F.col("env.after")
-    parsed = env.where(image.isNotNull()).select(*keep, typed_image(image, schema, timestamps).alias("_img"))
+    parsed = keep_where(env, image.isNotNull(), [*keep, typed_image(image, schema, timestamps).alias("_img")])
     return parsed.select(*keep, "_img.*")
 
 
@@ -91,11 +92,11 @@ def change_events(messages: DataFrame, table: str) -> DataFrame:
     env = with_envelope(messages.where(F.col("topic") == change_topic(table)))
     op, lsn = F.col("env.op"), F.col("env.lsn")
     source_image = F.when(op == "d", F.col("env.before")).otherwise(F.col("env.after"))
-    events = env.select(
+    with_id = env.withColumn("_id", image_id(source_image, spec["id"]))
+    return keep_where(with_id, op.isNotNull() & lsn.isNotNull() & F.col("_id").isNotNull(), [
         "topic", "partition", "offset", "timestamp", op.alias("op"), lsn.alias("lsn"),
-        F.col("env.commit_ms").alias("commit_ms"), image_id(source_image, spec["id"]).alias("entity_id"),
-        F.col("env.before").alias("before"), F.col("env.after").alias("after"))
-    return events.where(op.isNotNull() & lsn.isNotNull() & F.col("entity_id").isNotNull())
+        F.col("env.commit_ms").alias("commit_ms"), F.col("_id").alias("entity_id"),
+        F.col("env.before").alias("before"), F.col("env.after").alias("after")])
 
 
 def latest_events(events: DataFrame) -> DataFrame:
@@ -180,7 +181,9 @@ def malformed(messages: DataFrame) -> DataFrame:
               .when(v.isNull(), F.lit("invalid_json"))
               .when(op.isNull(), F.lit("not_envelope"))
               .when(op.isin("c", "r", "u") & (F.col("env.after") == "{}"), F.lit("empty_image")))
-    return env.select("topic", "partition", "offset", reason.alias("reason")).where(F.col("reason").isNotNull())
+    flagged = env.withColumn("_reason", reason)
+    return keep_where(flagged, F.col("_reason").isNotNull(),
+                      ["topic", "partition", "offset", F.col("_reason").alias("reason")])
 
 
 def redeliveries(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -209,9 +212,9 @@ def redeliveries(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 def envelope_messages(messages: DataFrame) -> DataFrame:
     """Messages that parse as an envelope with op and source.ts_ms: adds op, lsn and commit_ms."""
     env = with_envelope(messages)
-    return env.where(F.col("env.op").isNotNull() & F.col("env.commit_ms").isNotNull()).select(
+    return keep_where(env, F.col("env.op").isNotNull() & F.col("env.commit_ms").isNotNull(), [
         "topic", "partition", "offset", "timestamp", F.col("env.op").alias("op"),
-        F.col("env.lsn").alias("lsn"), F.col("env.commit_ms").alias("commit_ms"))
+        F.col("env.lsn").alias("lsn"), F.col("env.commit_ms").alias("commit_ms")])
 
 
 def late_messages(messages: DataFrame, threshold_ms: int = 600_000, range_width: int = 100_000) -> DataFrame:
