@@ -174,11 +174,13 @@ def message_kinds(messages: DataFrame) -> DataFrame:
 def malformed(messages: DataFrame) -> DataFrame:
     """Unusable messages with a reason: invalid_json, not_envelope or empty_image. Tombstones are valid."""
     env = with_envelope(messages)
-    text = decoded_text("value")
-    v = F.try_parse_json(text)
-    op = F.coalesce(F.try_variant_get(v, "$.payload.op", "string"), F.try_variant_get(v, "$.op", "string"))
+    # Values that parsed as an envelope object are valid JSON; only the rest
+    # are parsed again, schema-free, to tell invalid JSON from other shapes.
+    v = F.try_parse_json(decoded_text("value"))
+    op = F.when(F.col("env.ok"), F.col("env.op")).otherwise(F.coalesce(
+        F.try_variant_get(v, "$.payload.op", "string"), F.try_variant_get(v, "$.op", "string")))
     reason = (F.when(F.col("value").isNull(), F.lit(None))
-              .when(v.isNull(), F.lit("invalid_json"))
+              .when(~F.col("env.ok") & v.isNull(), F.lit("invalid_json"))
               .when(op.isNull(), F.lit("not_envelope"))
               .when(op.isin("c", "r", "u") & (F.col("env.after") == "{}"), F.lit("empty_image")))
     flagged = env.withColumn("_reason", reason)
@@ -193,22 +195,33 @@ def redeliveries(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     null) are copies. ``copies`` has one row per group of two or more: the
     first copy's partition and offset (lowest partition, then offset), the
     group size and the highest offset within that first partition.
-    ``deduplicated`` keeps the first copy of every message.
+    ``deduplicated`` keeps the first copy of every message, with its copy
+    count and last offset.
+
+    One grouping on the message bytes with partial aggregation: the minimum
+    of (partition, offset) is the first copy and the minimum of (partition,
+    -offset) the last copy in the same partition, so a message redelivered
+    many times costs one row per map task in the shuffle.
     """
-    per_partition = messages.groupBy("topic", "key", "value", "partition").agg(
-        F.count(F.lit(1)).alias("n"), F.min("offset").alias("lo"), F.max("offset").alias("hi"),
-        F.min_by(F.struct("timestamp", "timestampType"), "offset").alias("meta"))
-    groups = per_partition.groupBy("topic", "key", "value").agg(
-        F.sum("n").alias("copies"), F.min(F.struct("partition", "lo", "hi", "meta")).alias("first"))
+    groups = messages.groupBy("topic", "key", "value").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min(F.struct("partition", "offset", "timestamp", "timestampType")).alias("first"),
+        F.min(F.struct(F.col("partition"), (-F.col("offset")).alias("neg_offset"))).alias("last"))
     copies = groups.where(F.col("copies") > 1).select(
-        "topic", F.col("first.partition").alias("partition"), F.col("first.lo").alias("offset"),
-        "copies", F.col("first.hi").alias("last_offset"))
+        "topic", F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
+        "copies", (-F.col("last.neg_offset")).alias("last_offset"))
     deduplicated = groups.select(
-        "key", "value", "topic", F.col("first.partition").alias("partition"), F.col("first.lo").alias("offset"),
-        F.col("first.meta.timestamp").alias("timestamp"), F.col("first.meta.timestampType").alias("timestampType"))
+        "key", "value", "topic", F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
+        F.col("first.timestamp").alias("timestamp"), F.col("first.timestampType").alias("timestampType"),
+        "copies", (-F.col("last.neg_offset")).alias("last_offset"))
     return copies, deduplicated
 
 
+def copies_of(deduplicated: DataFrame) -> DataFrame:
+    """The redelivery report from a deduplicated log written by :func:`redeliveries`."""
+    return deduplicated.where(F.col("copies") > 1).select("topic", "partition", "offset", "copies", "last_offset")
+
+
 def envelope_messages(messages: DataFrame) -> DataFrame:
     """Messages that parse as an envelope with op and source.ts_ms: adds op, lsn and commit_ms."""
     env = with_envelope(messages)

@@ -20,13 +20,18 @@ from tidewater.sources.tables import read_table
 TABLE_TOPICS = [change_topic(t) for t in ("customers", "products", "orders")]
 
 
-def change_source(data_dir: str) -> ChangeSource:
-    """The stored change log of ``data_dir`` as a message source."""
-    return ChangeSource(folder=data_dir, file_glob="change_log.parquet")
+def change_source(spark: SparkSession, data_dir: str) -> ChangeSource:
+    """The stored change log of ``data_dir`` as a message source, decoded on all cores."""
+    return ChangeSource(folder=data_dir, file_glob="change_log.parquet",
+                        min_partitions=spark.sparkContext.defaultParallelism)
 
 
-def messages(spark: SparkSession, data_dir: str, topics=None, pattern=None) -> DataFrame:
-    return read_messages(spark, change_source(data_dir), topics=topics, pattern=pattern)
+def messages(spark: SparkSession, data_dir: str, topics=None, pattern=None, decode: bool = True) -> DataFrame:
+    """Stored messages; jobs that decode JSON (``decode``) spread them over all cores first."""
+    source = change_source(spark, data_dir)
+    if not decode:
+        source = ChangeSource(folder=source.folder, file_glob=source.file_glob)
+    return read_messages(spark, source, topics=topics, pattern=pattern)
 
 
 def events(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -45,7 +50,7 @@ def _all_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tap_raw_changes(spark: SparkSession, data_dir: str, pattern: str = CHANGE_TOPIC_PATTERN) -> DataFrame:
     """Every message of the change topics decoded to text, unfiltered and untruncated."""
-    return cdc.raw_text(messages(spark, data_dir, pattern=pattern))
+    return cdc.raw_text(messages(spark, data_dir, pattern=pattern, decode=False))
 
 
 def extract_wrapped_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +60,7 @@ def extract_wrapped_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscribe_topic_pattern(spark: SparkSession, data_dir: str, pattern: str = CHANGE_TOPIC_PATTERN) -> DataFrame:
     """Messages, partitions and offset range per topic fully matching the pattern."""
-    return cdc.topic_summary(messages(spark, data_dir, pattern=pattern))
+    return cdc.topic_summary(messages(spark, data_dir, pattern=pattern, decode=False))
 
 
 # ---- audits -------------------------------------------------------------------------------
@@ -75,9 +80,10 @@ def malformed_change_messages(spark: SparkSession, data_dir: str, quarantine_pat
 
 def dedupe_change_messages(spark: SparkSession, data_dir: str, deduplicated_path: str | None = None) -> DataFrame:
     """Groups of redelivered messages; the log without later copies is written alongside."""
-    copies, deduplicated = cdc.redeliveries(messages(spark, data_dir))
-    lake.write_table(deduplicated, deduplicated_path or work_path(spark, "change_log_deduplicated"))
-    return copies
+    _, deduplicated = cdc.redeliveries(messages(spark, data_dir))
+    path = deduplicated_path or work_path(spark, "change_log_deduplicated")
+    lake.write_table(deduplicated, path)
+    return cdc.copies_of(lake.read_table(spark, path))
 
 
 def late_change_events(spark: SparkSession, data_dir: str, threshold_ms: int = 600_000) -> DataFrame:

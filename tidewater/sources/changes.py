@@ -25,13 +25,18 @@ class ChangeSource:
     ``folder`` (+ optional ``file_glob``) reads stored records; otherwise
     ``kafka_options`` (for example ``{"kafka.bootstrap.servers": ...}``) reads
     a broker. ``max_files_per_trigger`` bounds each micro-batch of the file
-    source.
+    source. ``min_partitions`` spreads decoding over at least that many
+    tasks: the broker source splits offset ranges (``minPartitions``, no
+    shuffle); stored records arriving in fewer splits are redistributed
+    round-robin, which pays off because JSON decoding costs far more than
+    moving the raw bytes.
     """
 
     folder: str | None = None
     file_glob: str | None = None
     kafka_options: dict[str, str] = field(default_factory=dict)
     max_files_per_trigger: int | None = None
+    min_partitions: int | None = None
 
 
 def topic_matches(pattern: str = CHANGE_TOPIC_PATTERN) -> Column:
@@ -46,12 +51,13 @@ def read_messages(spark: SparkSession, source: ChangeSource, topics: Sequence[st
         reader = spark.read.schema(KAFKA_RECORD).format("parquet")
         if source.file_glob:
             reader = reader.option("pathGlobFilter", source.file_glob)
-        df = reader.load(source.folder)
-    else:
-        reader = spark.read.format("kafka").options(**source.kafka_options)
-        reader = _subscribe(reader, topics, pattern).option("startingOffsets", "earliest")
-        df = reader.load()
-    return _filter_topics(df, topics, pattern)
+        df = _filter_topics(reader.load(source.folder), topics, pattern)
+        if source.min_partitions and df.rdd.getNumPartitions() < source.min_partitions:
+            df = df.repartition(source.min_partitions)
+        return df
+    reader = spark.read.format("kafka").options(**_kafka_options(source))
+    reader = _subscribe(reader, topics, pattern).option("startingOffsets", "earliest")
+    return _filter_topics(reader.load(), topics, pattern)
 
 
 def stream_messages(spark: SparkSession, source: ChangeSource, topics: Sequence[str] | None = None,
@@ -63,12 +69,18 @@ def stream_messages(spark: SparkSession, source: ChangeSource, topics: Sequence[
             reader = reader.option("pathGlobFilter", source.file_glob)
         if source.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
-        df = reader.load(source.folder)
-    else:
-        reader = spark.readStream.format("kafka").options(**source.kafka_options)
-        reader = _subscribe(reader, topics, pattern).option("startingOffsets", "earliest")
-        df = reader.load()
-    return _filter_topics(df, topics, pattern)
+        df = _filter_topics(reader.load(source.folder), topics, pattern)
+        return df.repartition(source.min_partitions) if source.min_partitions else df
+    reader = spark.readStream.format("kafka").options(**_kafka_options(source))
+    reader = _subscribe(reader, topics, pattern).option("startingOffsets", "earliest")
+    return _filter_topics(reader.load(), topics, pattern)
+
+
+def _kafka_options(source: ChangeSource) -> dict[str, str]:
+    opts = dict(source.kafka_options)
+    if source.min_partitions:
+        opts.setdefault("minPartitions", str(source.min_partitions))
+    return opts
 
 
 def _subscribe(reader, topics, pattern):
