@@ -149,7 +149,10 @@ def version_history(events: DataFrame, table: str, columns: Sequence[str], range
     huge history is spread over many tasks.
     """
     spec = TABLES[table]
-    distinct = distinct_events(events).withColumn("valid_from", F.timestamp_millis("commit_ms"))
+    # Materialised once in the shared checkpoint folder: the range bounds, the
+    # window and the boundary table all read it without parsing messages again.
+    distinct = distinct_events(events).withColumn("valid_from", F.timestamp_millis("commit_ms")) \
+        .checkpoint(eager=True)
     ranged = quantile_ranges(distinct, "lsn", "_range", ranges)
     with_next = next_in_key(ranged, ["entity_id"], "lsn", "valid_from", "valid_to", "_range")
     versions = with_next.where(F.col("op") != "d").select(

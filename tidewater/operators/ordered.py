@@ -44,7 +44,9 @@ def next_in_key(df: DataFrame, keys: Sequence[str], order: str, value: str, out:
     w = Window.partitionBy(*keys, range_col).orderBy(order)
     # lead of a struct is null only when there is no next row, even if the next value is null.
     inner = df.withColumn("_nx", F.lead(F.struct(F.col(value).alias("v"))).over(w))
-    firsts = df.groupBy(*keys, range_col).agg(F.min(F.struct(order, value)).alias("_first"))
+    # Grouped from the windowed rows, which are already partitioned by (key, range):
+    # no second shuffle and no second evaluation of the input.
+    firsts = inner.groupBy(*keys, range_col).agg(F.min(F.struct(order, value)).alias("_first"))
     following = firsts.withColumn("_next_first", F.lead(F.col("_first")[value]).over(
         Window.partitionBy(*keys).orderBy(range_col))).select(*keys, range_col, "_next_first")
     last_rows = inner.where(F.col("_nx").isNull()).drop("_nx").join(
@@ -65,7 +67,8 @@ def max_before(df: DataFrame, keys: Sequence[str], order: str, value: str, out:
     ranged = df.withColumn("_r", F.floor(F.col(order) / range_width).cast("bigint"))
     w = Window.partitionBy(*keys, "_r").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     inner = ranged.withColumn("_in", F.max(value).over(w))
-    per_range = ranged.groupBy(*keys, "_r").agg(F.max(value).alias("_rmax"))
+    # From the windowed rows (already partitioned by key and range), so the input is evaluated once.
+    per_range = inner.groupBy(*keys, "_r").agg(F.max(value).alias("_rmax"))
     earlier = per_range.withColumn("_before", F.max("_rmax").over(
         Window.partitionBy(*keys).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1))).select(
         *keys, "_r", "_before")

@@ -5,10 +5,11 @@ supported: table row count between bounds, column values not null, and
 column values unique. Rules come from a rules table (or a suite in JSON form)
 and are evaluated over the whole current table, never a sample.
 
-Cost per target table: one aggregate pass for the row count and every
-not-null rule, plus one grouping per unique rule. The grouping pre-combines
-counts on the map side, so a value held by a third of all rows costs no more
-than any other value.
+Cost per target table: one grouping on the first uniqueness column yields
+the row count, every null count and that column's repeats in a single scan
+and shuffle; each further uniqueness column costs one more grouping. The
+groupings pre-combine counts on the map side, so a value held by a third of
+all rows costs no more than any other value.
 """
 
 from __future__ import annotations
@@ -109,27 +110,7 @@ def evaluate_rules(spark: SparkSession, rules: list[Rule], targets: dict[str, Da
             by_target.setdefault(rule.target_table, []).append(rule)
 
     for name, target_rules in by_target.items():
-        df = targets[name]
-        null_cols = sorted({r.column for r in target_rules if r.expectation_type == NOT_NULL})
-        # One pass: row count and the null count of every not-null column.
-        stats = df.agg(F.count(F.lit(1)).alias("rows"),
-                       *[F.count_if(F.col(c).isNull()).alias(f"nulls_{i}") for i, c in enumerate(null_cols)])
-        dups = {c: duplicate_rows(df, c)
-                for c in sorted({r.column for r in target_rules if r.expectation_type == UNIQUE})}
-        for rule in target_rules:
-            if rule.expectation_type == ROW_COUNT:
-                observed = F.col("rows")
-                row = stats.select(*_meta(rule), _within(observed, rule.min_value, rule.max_value).alias("success"),
-                                   observed.alias("observed"), F.lit(0).cast("bigint").alias("unexpected_count"))
-            elif rule.expectation_type == NOT_NULL:
-                bad = F.col(f"nulls_{null_cols.index(rule.column)}").cast("bigint")
-                row = stats.select(*_meta(rule), (bad == 0).alias("success"), bad.alias("observed"),
-                                   bad.alias("unexpected_count"))
-            else:
-                bad = F.col("unexpected")
-                row = dups[rule.column].select(*_meta(rule), (bad == 0).alias("success"), bad.alias("observed"),
-                                               bad.alias("unexpected_count"))
-            parts.append(row.withColumn("error", F.lit(None).cast("string")))
+        parts.extend(_evaluate_target(targets[name], target_rules))
 
     if not parts:
         return spark.createDataFrame([], RESULT_SCHEMA)
@@ -139,6 +120,53 @@ def evaluate_rules(spark: SparkSession, rules: list[Rule], targets: dict[str, Da
     return out
 
 
+def _result(rule: Rule, success: Column, observed: Column, unexpected: Column) -> Column:
+    return F.struct(*_meta(rule), success.alias("success"), observed.cast("bigint").alias("observed"),
+                    unexpected.cast("bigint").alias("unexpected_count"), F.lit(None).cast("string").alias("error"))
+
+
+def _evaluate_target(df: DataFrame, rules: list[Rule]) -> list[DataFrame]:
+    """Result rows of the supported rules of one table.
+
+    The row count, every null count and the first uniqueness rule come from
+    one grouping on that rule's column (the null key is its own group, so the
+    group sizes add up to the row count); each further uniqueness column is
+    one more grouping.
+    """
+    null_cols = sorted({r.column for r in rules if r.expectation_type == NOT_NULL})
+    unique_cols = sorted({r.column for r in rules if r.expectation_type == UNIQUE})
+    nulls = {c: f"_nulls_{i}" for i, c in enumerate(null_cols)}
+    if unique_cols:
+        key = unique_cols[0]
+        groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
+                                     *[F.count_if(F.col(c).isNull()).alias(a) for c, a in nulls.items()])
+        stats = groups.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"),
+            *[F.coalesce(F.sum(a), F.lit(0)).alias(a) for a in nulls.values()],
+            F.coalesce(F.sum(F.when(F.col(key).isNotNull() & (F.col("_n") > 1), F.col("_n"))), F.lit(0))
+            .alias("_dup"))
+    else:
+        key = None
+        stats = df.agg(F.count(F.lit(1)).alias("_rows"),
+                       *[F.count_if(F.col(c).isNull()).alias(a) for c, a in nulls.items()])
+    rows, extra = [], []
+    for rule in rules:
+        if rule.expectation_type == ROW_COUNT:
+            observed = F.col("_rows")
+            rows.append(_result(rule, _within(observed, rule.min_value, rule.max_value), observed, F.lit(0)))
+        elif rule.expectation_type == NOT_NULL:
+            bad = F.col(nulls[rule.column])
+            rows.append(_result(rule, bad == 0, bad, bad))
+        elif rule.column == key:
+            bad = F.col("_dup")
+            rows.append(_result(rule, bad == 0, bad, bad))
+        else:
+            bad = F.col("unexpected")
+            extra.append(duplicate_rows(df, rule.column).select(
+                F.inline(F.array(_result(rule, bad == 0, bad, bad)))))
+    return [stats.select(F.inline(F.array(*rows)))] + extra
+
+
 def suite_verdict(results: DataFrame) -> bool:
     """True when every rule succeeded (one small aggregate)."""
     return bool(results.agg(F.coalesce(F.bool_and("success"), F.lit(True))).first()[0])
