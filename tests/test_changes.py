@@ -205,3 +205,32 @@ def test_encoded_events_parse_back(spark, wrapped):
         assert env["source"] == {"schema": "public", "table": "customers"} and "after" in env and "before" in env
         by_key.setdefault(cid, []).append(env["op"])
     assert sorted(by_key) == [1, 2, 3, 4]
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+_rows_strategy = st.dictionaries(st.integers(0, 30), st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 2)),
+                                 max_size=25)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(old=_rows_strategy, new=_rows_strategy)
+def test_diff_tables_applied_to_old_gives_new(spark, old, new):
+    schema = "k BIGINT, name STRING, n INT"
+    o = spark.createDataFrame([(k, *v) for k, v in old.items()], schema)
+    n = spark.createDataFrame([(k, *v) for k, v in new.items()], schema)
+    state = dict(old)
+    for r in cdc.diff_tables(o, n, "k", ["name", "n"]).collect():
+        if r["op"] == "d":
+            del state[r["k"]]
+        else:
+            assert (r["op"] == "c") == (r["k"] not in old)
+            state[r["k"]] = (r["after_name"], r["after_n"])
+    assert state == new
+
+
+def test_route_events(spark):
+    events = spark.createDataFrame([("orders", 1), ("customers", 2), ("secrets", 3)], "table STRING, id INT")
+    routed = cdc.route_events(events, tables=["orders", "customers"]).collect()
+    assert sorted(r["topic"] for r in routed) == ["debezium.public.customers", "debezium.public.orders"]

@@ -298,13 +298,38 @@ def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
 
+def diff_tables(old: DataFrame, new: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Net change events turning ``old`` into ``new`` (one row per key at most in each).
+
+    op 'c' for keys only in ``new``, 'd' for keys only in ``old``, 'u' when
+    any value differs (null equals null); equal rows give nothing. One full
+    outer join on the key. Columns: key, op, before_<value>..., after_<value>...
+    """
+    values = list(values)
+    o = old.select(key, *[F.col(v).alias(f"before_{v}") for v in values], F.lit(True).alias("_in_old"))
+    n = new.select(key, *[F.col(v).alias(f"after_{v}") for v in values], F.lit(True).alias("_in_new"))
+    return _diff_ops(o.join(n, on=key, how="full_outer"), [key], values)
+
+
+def _diff_ops(pairs: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    changed = F.lit(False)
+    for v in values:
+        changed = changed | ~_same(F.col(f"before_{v}"), F.col(f"after_{v}"))
+    op = (F.when(F.col("_in_old").isNull(), F.lit("c")).when(F.col("_in_new").isNull(), F.lit("d"))
+          .when(changed, F.lit("u")))
+    return pairs.withColumn("op", op).where(F.col("op").isNotNull()).select(
+        *keys, "op", *[f"before_{v}" for v in values], *[f"after_{v}" for v in values])
+
+
 def snapshot_diff(snapshots: DataFrame, key: str = "customer_id",
                   values: Sequence[str] = ("name", "email", "created_at")) -> DataFrame:
     """Net change events between consecutive snapshot dates.
 
-    op 'c' for ids only in the newer day, 'd' for ids only in the older, 'u'
-    when any value differs (null equals null); equal rows give nothing.
-    ``snapshot_date`` is the newer date; the first date yields no events.
+    :func:`diff_tables` applied to every pair of consecutive dates at once:
+    each row is keyed by the next date (as the old side) and by its own date
+    (as the new side), so all pairs are one full outer join on
+    (date, key). ``snapshot_date`` is the newer date; the first date yields
+    no events.
     """
     values = list(values)
     rows = _distinct_snapshots(snapshots, key, values)
@@ -318,13 +343,15 @@ def snapshot_diff(snapshots: DataFrame, key: str = "customer_id",
     new = tagged.where(F.col("_prev").isNotNull()).select(
         "snapshot_date", key, *[F.col(v).alias(f"after_{v}") for v in values], F.lit(True).alias("_in_new"))
     pairs = old.join(new, on=["snapshot_date", key], how="full_outer")
-    changed = F.lit(False)
-    for v in values:
-        changed = changed | ~_same(F.col(f"before_{v}"), F.col(f"after_{v}"))
-    op = (F.when(F.col("_in_old").isNull(), F.lit("c")).when(F.col("_in_new").isNull(), F.lit("d"))
-          .when(changed, F.lit("u")))
-    return pairs.withColumn("op", op).where(F.col("op").isNotNull()).select(
-        "snapshot_date", key, "op", *[f"before_{v}" for v in values], *[f"after_{v}" for v in values])
+    return _diff_ops(pairs, ["snapshot_date", key], values)
+
+
+def route_events(events: DataFrame, table_col: str = "table", tables: Sequence[str] | None = None,
+                 prefix: str = "debezium", schema: str = "public") -> DataFrame:
+    """Keep events of the listed tables and name their topic ``<prefix>.<schema>.<table>``."""
+    if tables is not None:
+        events = events.where(F.col(table_col).isin(list(tables)))
+    return events.withColumn("topic", F.concat_ws(".", F.lit(prefix), F.lit(schema), F.col(table_col)))
 
 
 def _row_json_struct(prefix: str, key: str, values: Sequence[str], types: dict[str, str]) -> Column:
