@@ -12,8 +12,9 @@ an intercept. Everything runs distributed:
 - per-group lines and cross-validation folds are one grouping each, with the
   fold complements merged from per-fold moments.
 
-MLlib (``VectorAssembler`` + ``LinearRegression``) provides the stored model
-artefact and the iterative solver.
+The model is a Spark ML estimator (:class:`LeastSquaresLine`) whose model
+saves and loads like any pipeline stage; MLlib's ``LinearRegression``
+provides the iterative (L-BFGS) solver.
 """
 
 from __future__ import annotations
@@ -22,9 +23,13 @@ import uuid
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import keyword_only
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasPredictionCol
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -178,19 +183,53 @@ def line_values(line: DataFrame) -> tuple[float, float]:
     return float(row["slope"]), float(row["intercept"])
 
 
-# ---- MLlib model: fit, store, register and reload -------------------------------------
+# ---- the model: a Spark ML estimator, stored, registered and reloaded ------------------------
+
+class _LineParams(HasInputCol, HasLabelCol, HasPredictionCol):
+    def __init__(self) -> None:
+        super().__init__()
+        self._setDefault(inputCol=FEATURE, labelCol=LABEL, predictionCol="prediction")
+
+
+class LeastSquaresLineModel(Model, _LineParams, DefaultParamsReadable, DefaultParamsWritable):
+    """A fitted line: ``prediction = slope * input + intercept``. Saved and loaded as any ML stage."""
+
+    slope = Param(Params._dummy(), "slope", "slope of the line", typeConverter=TypeConverters.toFloat)
+    intercept = Param(Params._dummy(), "intercept", "intercept of the line", typeConverter=TypeConverters.toFloat)
+
+    @keyword_only
+    def __init__(self, *, inputCol: str = FEATURE, labelCol: str = LABEL, predictionCol: str = "prediction",
+                 slope: float = 0.0, intercept: float = 0.0) -> None:
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return score(dataset, self.getOrDefault(self.slope), self.getOrDefault(self.intercept),
+                     self.getInputCol()).withColumnRenamed("prediction", self.getPredictionCol())
+
+
+class LeastSquaresLine(Estimator, _LineParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Ordinary least squares with intercept of one label on one input, fitted by one aggregate."""
+
+    @keyword_only
+    def __init__(self, *, inputCol: str = FEATURE, labelCol: str = LABEL, predictionCol: str = "prediction") -> None:
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> LeastSquaresLineModel:
+        slope, intercept = line_values(fit_line(dataset, self.getInputCol(), self.getLabelCol()))
+        return LeastSquaresLineModel(inputCol=self.getInputCol(), labelCol=self.getLabelCol(),
+                                     predictionCol=self.getPredictionCol(), slope=slope, intercept=intercept)
+
 
 def fit_pipeline(train: DataFrame, x: str = FEATURE, y: str = LABEL) -> PipelineModel:
-    """Least squares with intercept via MLlib's normal-equation solver, as a pipeline model."""
-    assembler = VectorAssembler(inputCols=[x], outputCol="features")
-    lr = LinearRegression(featuresCol="features", labelCol=y, predictionCol="prediction",
-                          solver="normal", regParam=0.0, elasticNetParam=0.0)
-    return Pipeline(stages=[assembler, lr]).fit(train)
+    """The order-total model as a one-stage pipeline model (closed-form least squares)."""
+    return Pipeline(stages=[LeastSquaresLine(inputCol=x, labelCol=y)]).fit(train)
 
 
 def pipeline_line(model: PipelineModel) -> tuple[float, float]:
-    lr = model.stages[-1]
-    return float(lr.coefficients[0]), float(lr.intercept)
+    line = model.stages[-1]
+    return float(line.getOrDefault(line.slope)), float(line.getOrDefault(line.intercept))
 
 
 def fit_iterative(train: DataFrame, x: str = FEATURE, y: str = LABEL, max_iter: int = 100,
