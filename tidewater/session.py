@@ -34,19 +34,27 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
-    when neither is set, as in a local session, a fresh local folder is made
-    and registered as the checkpoint folder.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
+    neither is set, a local session gets a fresh local folder registered as
+    its checkpoint folder; a cluster session fails instead, because a
+    machine-local folder is not visible to other executors.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
         base = spark.sparkContext.getCheckpointDir()
     return base.rstrip("/")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True for a session whose executors all run in the driver's JVM."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def work_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared folder, named for its use."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
