@@ -98,3 +98,14 @@ def test_stream_and_batch_images_agree(spark, sf_small, tmp_path):
     batch = cdc.image_rows(spark.read.parquet(f"{sf_small}/change_log.parquet")
                            .where("topic = 'debezium.public.customers'"), "customers")
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_land_tables_matches_per_table_landing_and_resumes(spark, sf_small, tmp_path):
+    source = ChangeSource(folder=sf_small, file_glob="change_log.parquet")
+    root, ckpt = str(tmp_path / "tables"), str(tmp_path / "ckpt")
+    for _ in range(2):
+        jobs.wait_all([jobs.land_tables(spark, source, root, ckpt)], 300)
+    for table in ("customers", "products", "orders"):
+        together = spark.read.parquet(f"{root}/{table}").drop("batch_id")
+        alone = land_table_images(spark, source, table, str(tmp_path / f"alone_{table}"))
+        assert sorted(map(tuple, together.collect())) == sorted(map(tuple, alone.collect()))

@@ -80,4 +80,5 @@ JOBS: dict[str, Job] = {
     "synth_products": landing.synth_products,
     "synth_orders": landing.synth_orders,
     "generate_and_load_shop": landing.generate_and_load_shop,
+    "land_all_table_images": streams.land_all_table_images,
 }
