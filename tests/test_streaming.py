@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tidewater.operators import changes as cdc
@@ -109,3 +111,21 @@ def test_land_tables_matches_per_table_landing_and_resumes(spark, sf_small, tmp_
         together = spark.read.parquet(f"{root}/{table}").drop("batch_id")
         alone = land_table_images(spark, source, table, str(tmp_path / f"alone_{table}"))
         assert sorted(map(tuple, together.collect())) == sorted(map(tuple, alone.collect()))
+
+
+def test_failing_sink_stops_the_other(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    _arrive(spark, inbox, [(0, 0, "c", 1, 10, 1, 0)])
+    source = ChangeSource(folder=inbox)
+    good = jobs.land_images(spark, source, "orders", str(tmp_path / "lake"), str(tmp_path / "c1"),
+                            trigger={"processingTime": "1 second"})
+
+    def fail(batch, batch_id):
+        raise RuntimeError("made-up sink failure for the test")
+
+    from tidewater.sources.changes import stream_messages
+    bad = stream_messages(spark, source).writeStream.option("checkpointLocation", str(tmp_path / "c2")) \
+        .foreachBatch(fail).start()
+    with pytest.raises(Exception, match="made-up sink failure"):
+        jobs.wait_all([good, bad], 120)
+    assert not good.isActive and not bad.isActive
