@@ -22,6 +22,7 @@ JOBS: dict[str, Job] = {
     "lake_file_inventory": orders.lake_file_inventory,
     "validate_silver_orders": orders.validate_silver_orders,
     "validate_first_file_sample": orders.validate_first_file_sample,
+    "validate_suite_json": orders.validate_suite_json,
     "validate_all_suites": orders.validate_all_suites,
     "gate_silver_orders": orders.gate_silver_orders,
     "split_training_orders": orders.split_training_orders,

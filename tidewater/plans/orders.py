@@ -133,6 +133,20 @@ def validate_silver_orders(spark: SparkSession, data_dir: str, suite: str = "def
     return results.select("rule_order", "rule", "column", "success", "observed", "unexpected_count")
 
 
+# The default suite of the silver order checks, as an expectation-suite document.
+DEFAULT_SUITE_JSON = """{"expectation_suite_name": "default", "expectations": [
+  {"expectation_type": "expect_table_row_count_to_be_between", "kwargs": {"min_value": 1}},
+  {"expectation_type": "expect_column_values_to_not_be_null", "kwargs": {"column": "order_id"}},
+  {"expectation_type": "expect_column_values_to_be_unique", "kwargs": {"column": "order_id"}}]}"""
+
+
+def validate_suite_json(spark: SparkSession, data_dir: str, suite_json: str = DEFAULT_SUITE_JSON) -> DataFrame:
+    """An expectation suite given as a JSON document, evaluated over the whole silver table."""
+    rules = quality.rules_from_suite_json(suite_json, "silver_orders")
+    results = quality.evaluate_rules(spark, rules, {"silver_orders": silver(spark, data_dir)})
+    return results.select("rule_order", "rule", "column", "success", "observed", "unexpected_count")
+
+
 def validate_first_file_sample(spark: SparkSession, data_dir: str, silver_path: str | None = None,
                                suite: str = "default") -> DataFrame:
     """The default suite over only the first Parquet file of silver, as a quick sample check."""
