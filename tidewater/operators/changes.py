@@ -333,6 +333,8 @@ def snapshot_diff(snapshots: DataFrame, key: str = "customer_id",
     """
     values = list(values)
     rows = _distinct_snapshots(snapshots, key, values)
+    # One row per snapshot date (a daily export: a few hundred rows a year), so
+    # ordering the dates in one window is bounded.
     dates = rows.select("snapshot_date").distinct()
     dates = dates.withColumn("_next", F.lead("snapshot_date").over(Window.orderBy("snapshot_date"))) \
         .withColumn("_prev", F.lag("snapshot_date").over(Window.orderBy("snapshot_date")))
@@ -402,6 +404,7 @@ def snapshot_versions(snapshots: DataFrame, key: str = "customer_id",
     """
     values = list(values)
     rows = _distinct_snapshots(snapshots, key, values)
+    # One row per snapshot date, so numbering the dates in one window is bounded.
     dates = rows.select("snapshot_date").distinct().withColumn(
         "_i", F.row_number().over(Window.orderBy("snapshot_date")))
     indexed = rows.join(dates, on="snapshot_date")

@@ -46,6 +46,7 @@ def top_products_by_revenue(typed: DataFrame, products: DataFrame, k: int = 10)
     per_product = typed.groupBy("product_id").agg(
         F.sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("lines"))
     top = per_product.orderBy(F.desc("revenue"), F.asc("product_id")).limit(k)
+    # Numbering the k kept rows: a window over at most k rows.
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("revenue"), F.asc("product_id"))).cast("int"))
     return ranked.join(products.select("product_id", "name"), on="product_id", how="left").select(

@@ -105,6 +105,7 @@ def split_train_test(usable: DataFrame, test_fraction: float = 0.2, seed: int =
         key, FEATURE, LABEL, (F.col("_b") < cut_bucket).alias("is_test"))
 
     # Inside the cut bucket: distinct rows in split order, with how many copies go to test.
+    # One bucket holds about 1/65536 of the distinct rows, so ordering it in one window is bounded.
     inside = rows.where(F.col("_b") == cut_bucket)
     combos = inside.groupBy(*order_cols).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(F.lit(cut_bucket)).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
