@@ -117,6 +117,9 @@ def test_next_in_key_across_ranges(spark):
     rows = [(0 if rng.random() < 0.6 else rng.randint(1, 5), i, i * 10) for i in range(400)]
     df = spark.createDataFrame(rows, "k INT, o BIGINT, v BIGINT")
     ranged = quantile_ranges(df, "o", "r", ranges=16)
+    # The hot key is spread over many (key, range) groups, and none holds more than a small share.
+    hot = ranged.where("k = 0").groupBy("r").count().collect()
+    assert len(hot) >= 12 and max(r["count"] for r in hot) <= 0.15 * sum(r["count"] for r in hot)
     got = {r["o"]: r["nxt"] for r in next_in_key(ranged, ["k"], "o", "v", "nxt", "r").collect()}
     by_key = {}
     for k, o, v in rows:
