@@ -27,6 +27,10 @@ from tidewater.session import build_session, join_path
 from tidewater.sources import csvfiles, lake
 
 
+# Jobs whose result is a gate verdict: the command fails when the gate does.
+GATES = ("gate_silver_orders",)
+
+
 def bronze_to_silver(spark: SparkSession, bronze_csv: str, silver: str, fmt: str = "parquet") -> int:
     """Read the bronze CSV export (all text), drop incomplete rows, replace silver; returns silver rows."""
     clean = drop_incomplete_rows(csvfiles.read_csv(spark, bronze_csv))
@@ -112,6 +116,12 @@ def main(argv: list[str] | None = None) -> int:
             df.write.mode("overwrite").parquet(args.out)
         else:
             df.show(args.show, truncate=False)
+        if args.name in GATES:
+            try:
+                quality.enforce_gate(df)
+            except quality.GateFailed as exc:
+                print(f"gate failed: {exc}", file=sys.stderr)
+                return 1
         return 0
     if args.command == "bronze-to-silver":
         print(f"silver rows: {bronze_to_silver(spark, args.bronze, args.silver, args.format)}")
