@@ -2,9 +2,6 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
-
 from tidewater.functions.numbers import decimal_number, integer_number, timestamp_value
 from tidewater.operators.silver import (
     coerce_numbers,

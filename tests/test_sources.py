@@ -35,3 +35,18 @@ def test_few_split_input_is_spread(spark, sf_small):
     assert spread.rdd.getNumPartitions() == 6
     plain = read_messages(spark, ChangeSource(folder=sf_small, file_glob="change_log.parquet"))
     assert plain.count() == spread.count() == plain.where(F.col("topic").isNotNull()).count()
+
+
+def test_lake_filter_select_reaches_the_scan(spark, tmp_path):
+    from tidewater.sources import lake
+    path = str(tmp_path / "silver")
+    df = spark.createDataFrame([("1", "7", "2"), ("2", "8", "3")], "order_id STRING, customer_id STRING, quantity STRING")
+    lake.write_table(df, path)
+    lake.write_table(df, path)
+    picked = lake.filter_select(spark, path, F.col("customer_id") == "7", ["order_id"])
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(customer_id), EqualTo(customer_id,7)]" in plan
+    assert "ReadSchema: struct<order_id:string,customer_id:string>" in plan
+    assert [r[0] for r in picked.collect()] == ["1"]
+    grouped = lake.group_by(spark, path, ["customer_id"], [F.count(F.lit(1)).alias("n")])
+    assert sorted(map(tuple, grouped.collect())) == [("7", 1), ("8", 1)]

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tidewater.functions.numbers import timestamp_value
 
 _SOURCE = "STRUCT<ts_ms: BIGINT, lsn: BIGINT, schema: STRING, table: STRING>"
-_FIELDS = ["before", "after", "op", "ts_ms", "source"]
 _ENVELOPE = f"before STRING, after STRING, op STRING, ts_ms BIGINT, source {_SOURCE}"
 # The message as parsed: the wrapped envelope under payload, the bare one at
 # the top level, and the raw text of values that do not fit.
@@ -37,11 +36,6 @@ def lenient_text(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(text)
 
 
-def is_json(text: Column) -> Column:
-    """True when the text parses as JSON of any kind (object, array or scalar)."""
-    return F.try_parse_json(text).isNotNull()
-
-
 def parse_message(text: Column) -> Column:
     return F.from_json(text, MESSAGE_JSON, {"columnNameOfCorruptRecord": "_corrupt_record"})
 
