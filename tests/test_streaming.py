@@ -129,3 +129,14 @@ def test_failing_sink_stops_the_other(spark, tmp_path):
     with pytest.raises(Exception, match="made-up sink failure"):
         jobs.wait_all([good, bad], 120)
     assert not good.isActive and not bad.isActive
+
+
+def test_landing_can_partition_the_lake_table(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    _arrive(spark, inbox, [(0, 0, "c", 1, 10, 1, 0), (1, 0, "c", 2, 11, 5, 0)])
+    lake_path = str(tmp_path / "lake")
+    jobs.wait_all([jobs.land_images(spark, ChangeSource(folder=inbox), "orders", lake_path, str(tmp_path / "c"),
+                                    partition_by=["quantity"])], 120)
+    import os
+    assert sorted(p for p in os.listdir(lake_path) if p.startswith("quantity=")) == ["quantity=1", "quantity=5"]
+    assert spark.read.parquet(lake_path).where("quantity = 5").count() == 1
