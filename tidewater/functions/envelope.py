@@ -103,8 +103,3 @@ def typed_image(image_json: Column, schema: str, timestamps: list[str]) -> Colum
             value = timestamp_value(value)
         fields.append(value.alias(name))
     return F.when(image_json.isNotNull(), F.struct(*fields))
-
-
-def image_id(image_json: Column, id_field: str) -> Column:
-    """The BIGINT id field of an image, or null."""
-    return F.from_json(image_json, f"{id_field} BIGINT", _IMAGE_OPTIONS)[id_field]

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.envelope import decoded_text, image_id, keep_where, lenient_text, typed_image, with_envelope
+from tidewater.functions.envelope import decoded_text, keep_where, lenient_text, typed_image, with_envelope
 from tidewater.operators.ordered import max_before, next_in_key, quantile_ranges
 from tidewater.schemas import EXAMPLE_IMAGE, TABLES, change_topic
 
@@ -80,19 +80,27 @@ def shared_schema_rows(messages: DataFrame) -> DataFrame:
 
 # ---- events -----------------------------------------------------------------------------
 
-def change_events(messages: DataFrame, table: str) -> DataFrame:
-    """Envelope messages of one table's topic with op, lsn and the entity id.
+def change_events(messages: DataFrame, table: str | Sequence[str]) -> DataFrame:
+    """Envelope messages of one or more tables' topics with op, lsn and the entity id.
 
-    The id is the image's id field: ``before`` for deletes, ``after``
-    otherwise. Tombstones, invalid values and events without op, lsn or id
-    are dropped. Columns: topic, partition, offset, timestamp, op, lsn,
-    commit_ms, entity_id, before, after.
+    The id is the image's id field for the message's table: ``before`` for
+    deletes, ``after`` otherwise. Tombstones, invalid values and events
+    without op, lsn or id are dropped. Several tables are read in one pass:
+    the id field is chosen by topic. Columns: topic, partition, offset,
+    timestamp, op, lsn, commit_ms, entity_id, before, after.
     """
-    spec = TABLES[table]
-    env = with_envelope(messages.where(F.col("topic") == change_topic(table)))
+    tables = [table] if isinstance(table, str) else list(table)
+    id_of_topic = {change_topic(t): TABLES[t]["id"] for t in tables}
+    env = with_envelope(messages.where(F.col("topic").isin(list(id_of_topic))))
     op, lsn = F.col("env.op"), F.col("env.lsn")
     source_image = F.when(op == "d", F.col("env.before")).otherwise(F.col("env.after"))
-    with_id = env.withColumn("_id", image_id(source_image, spec["id"]))
+    id_fields = sorted(set(id_of_topic.values()))
+    ids = F.from_json(source_image, ", ".join(f"{f} BIGINT" for f in id_fields), {"mode": "PERMISSIVE"})
+    entity = None
+    for topic, field in id_of_topic.items():
+        entity = (F.when(F.col("topic") == topic, ids[field]) if entity is None
+                  else entity.when(F.col("topic") == topic, ids[field]))
+    with_id = env.withColumn("_id", entity)
     return keep_where(with_id, op.isNotNull() & lsn.isNotNull() & F.col("_id").isNotNull(), [
         "topic", "partition", "offset", "timestamp", op.alias("op"), lsn.alias("lsn"),
         F.col("env.commit_ms").alias("commit_ms"), F.col("_id").alias("entity_id"),

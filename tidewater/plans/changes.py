@@ -34,16 +34,14 @@ def messages(spark: SparkSession, data_dir: str, topics=None, pattern=None, deco
     return read_messages(spark, source, topics=topics, pattern=pattern)
 
 
-def events(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return cdc.change_events(messages(spark, data_dir, topics=[change_topic(table)]), table)
+def events(spark: SparkSession, data_dir: str, table: str | tuple[str, ...]) -> DataFrame:
+    """Change events of one table, or of several tables read in one pass."""
+    tables = (table,) if isinstance(table, str) else table
+    return cdc.change_events(messages(spark, data_dir, topics=[change_topic(t) for t in tables]), table)
 
 
 def _all_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = None
-    for table in ("customers", "products", "orders"):
-        ev = events(spark, data_dir, table)
-        out = ev if out is None else out.unionByName(ev)
-    return out
+    return events(spark, data_dir, ("customers", "products", "orders"))
 
 
 # ---- decoding and extraction --------------------------------------------------------------
