@@ -140,3 +140,22 @@ def test_landing_can_partition_the_lake_table(spark, tmp_path):
     import os
     assert sorted(p for p in os.listdir(lake_path) if p.startswith("quantity=")) == ["quantity=1", "quantity=5"]
     assert spark.read.parquet(lake_path).where("quantity = 5").count() == 1
+
+
+def test_upsert_with_compaction_reads_the_same(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    source = ChangeSource(folder=inbox, max_files_per_trigger=1)
+    _arrive(spark, inbox, [(0, 0, "c", 1, 10, 1, 0), (0, 1, "c", 2, 20, 1, 0), (0, 2, "u", 1, 30, 5, 0)])
+    _arrive(spark, inbox, [(1, 0, "u", 1, 25, 9, 0), (1, 1, "d", 2, 40, 1, 0)])
+    _arrive(spark, inbox, [(2, 0, "c", 2, 35, 7, 0), (2, 1, "c", 3, 50, 2, 0)])
+    plain, compacted = str(tmp_path / "plain"), str(tmp_path / "compacted")
+    jobs.wait_all([jobs.upsert_stream(spark, source, plain, str(tmp_path / "c1"))], 300)
+    jobs.wait_all([jobs.upsert_stream(spark, source, compacted, str(tmp_path / "c2"), compact_every=2)], 300)
+    expected = {1: (5, 30), 3: (2, 50)}
+    for target in (plain, compacted):
+        got = {r["order_id"]: (r["quantity"], r["last_lsn"]) for r in jobs.read_upserted(spark, target).collect()}
+        assert got == expected
+    assert jobs.compact_upserted(spark, compacted) == 2
+    assert jobs.compact_upserted(spark, compacted) == 2
+    got = {r["order_id"]: (r["quantity"], r["last_lsn"]) for r in jobs.read_upserted(spark, compacted).collect()}
+    assert got == expected
