@@ -50,3 +50,12 @@ def test_lake_filter_select_reaches_the_scan(spark, tmp_path):
     assert [r[0] for r in picked.collect()] == ["1"]
     grouped = lake.group_by(spark, path, ["customer_id"], [F.count(F.lit(1)).alias("n")])
     assert sorted(map(tuple, grouped.collect())) == [("7", 1), ("8", 1)]
+
+
+def test_object_store_settings_and_layout():
+    from tidewater.session import lake_layout, object_store_conf
+    conf = object_store_conf("http://store:9000", "made-up-key", "made-up-secret")  # made up for the test
+    assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
+    assert conf["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
+    assert lake_layout() == {"bronze_orders": "s3a://lake/bronze/orders.csv",
+                             "silver_orders": "s3a://lake/silver/orders_delta"}

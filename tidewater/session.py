@@ -31,6 +31,30 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
     return builder.getOrCreate()
 
 
+def object_store_conf(endpoint: str, access_key: str, secret_key: str, path_style: bool = True,
+                      ssl: bool = False) -> dict[str, str]:
+    """Session settings for an S3-compatible object store (pass to :func:`build_session`).
+
+    Credentials are arguments; none are built in.
+    """
+    return {
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.access.key": access_key,
+        "spark.hadoop.fs.s3a.secret.key": secret_key,
+        "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
+        "spark.hadoop.fs.s3a.connection.ssl.enabled": str(ssl).lower(),
+        "spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
+    }
+
+
+def lake_layout(bucket: str = "lake", bronze_prefix: str = "bronze", silver_prefix: str = "silver",
+                scheme: str = "s3a") -> dict[str, str]:
+    """Paths of the order lake: the bronze CSV export and the silver table."""
+    root = f"{scheme}://{bucket}"
+    return {"bronze_orders": f"{root}/{bronze_prefix}/orders.csv",
+            "silver_orders": f"{root}/{silver_prefix}/orders_delta"}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
