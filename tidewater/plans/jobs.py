@@ -5,12 +5,16 @@
     python -m tidewater.plans.jobs bronze-to-silver --bronze CSV_FOLDER --silver PATH [--format parquet]
     python -m tidewater.plans.jobs validate-silver --silver PATH [--key COLUMN] [--suite FILE.json]
     python -m tidewater.plans.jobs train --silver PATH --workspace PATH
+    python -m tidewater.plans.jobs land-changes (--bootstrap SERVERS | --folder DIR) --lake PATH --checkpoint PATH
+                                                 [--every "1 minute"]
 
 ``run`` executes any named job over the stored tables of ``--data-dir`` and
 prints or writes its result. The other commands are the end-to-end jobs on
 real inputs: clean a bronze CSV export into the silver lake table, gate and
 validate silver (exit status 1 when a check fails), and train, store and
-record the order-total model from silver.
+record the order-total model from silver, and land every change topic into
+its own image table (until the available input is processed, or
+continuously with ``--every``).
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from tidewater.operators import quality, regression
 from tidewater.operators.silver import drop_incomplete_rows
 from tidewater.session import build_session, join_path
 from tidewater.sources import csvfiles, lake
+from tidewater.sources.changes import ChangeSource
+from tidewater.streaming import jobs as streaming
 
 
 # Jobs whose result is a gate verdict: the command fails when the gate does.
@@ -99,6 +105,12 @@ def main(argv: list[str] | None = None) -> int:
     val.add_argument("--key")
     val.add_argument("--suite")
     val.add_argument("--format", default="parquet")
+    lc = sub.add_parser("land-changes")
+    lc.add_argument("--bootstrap")
+    lc.add_argument("--folder")
+    lc.add_argument("--lake", required=True)
+    lc.add_argument("--checkpoint", required=True)
+    lc.add_argument("--every")
     tr = sub.add_parser("train")
     tr.add_argument("--silver", required=True)
     tr.add_argument("--workspace", required=True)
@@ -135,6 +147,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "train":
         print(train(spark, args.silver, args.workspace, args.format))
         return 0
+    if args.command == "land-changes":
+        source = (ChangeSource(kafka_options={"kafka.bootstrap.servers": args.bootstrap}) if args.bootstrap
+                  else ChangeSource(folder=args.folder))
+        trigger = {"processingTime": args.every} if args.every else None
+        query = streaming.land_tables(spark, source, args.lake, args.checkpoint, trigger=trigger)
+        streaming.wait_all([query])
+        return 0
     return 2
 
 
