@@ -5,8 +5,8 @@
     python -m tidewater.plans.jobs bronze-to-silver --bronze CSV_FOLDER --silver PATH [--format parquet]
     python -m tidewater.plans.jobs validate-silver --silver PATH [--key COLUMN] [--suite FILE.json]
     python -m tidewater.plans.jobs train --silver PATH --workspace PATH
-    python -m tidewater.plans.jobs land-changes (--bootstrap SERVERS | --folder DIR) --lake PATH --checkpoint PATH
-                                                 [--every "1 minute"]
+    python -m tidewater.plans.jobs land-changes (--bootstrap SERVERS | --folder DIR [--glob PATTERN])
+                                                 --lake PATH --checkpoint PATH [--every "1 minute"]
 
 ``run`` executes any named job over the stored tables of ``--data-dir`` and
 prints or writes its result. The other commands are the end-to-end jobs on
@@ -108,6 +108,7 @@ def main(argv: list[str] | None = None) -> int:
     lc = sub.add_parser("land-changes")
     lc.add_argument("--bootstrap")
     lc.add_argument("--folder")
+    lc.add_argument("--glob", help="file name pattern of the records inside --folder")
     lc.add_argument("--lake", required=True)
     lc.add_argument("--checkpoint", required=True)
     lc.add_argument("--every")
@@ -149,7 +150,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command == "land-changes":
         source = (ChangeSource(kafka_options={"kafka.bootstrap.servers": args.bootstrap}) if args.bootstrap
-                  else ChangeSource(folder=args.folder))
+                  else ChangeSource(folder=args.folder, file_glob=args.glob))
         trigger = {"processingTime": args.every} if args.every else None
         query = streaming.land_tables(spark, source, args.lake, args.checkpoint, trigger=trigger)
         streaming.wait_all([query])
