@@ -25,7 +25,7 @@ WITH t AS (SELECT
    AND quantity IS NOT NULL AND total_price IS NOT NULL AND order_date IS NOT NULL)
 """
 
-FOLDERS = ["sf0.001", "odd", "sf0.01"]
+FOLDERS = ["sf0.001", "odd", "sf0.01", "sf0.1"]
 
 
 def _data(folder):

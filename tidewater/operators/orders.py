@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 # Sketch size of HyperLogLog distinct counts: 2**12 buckets, about 1.6%
 # standard error; small cardinalities are counted exactly from the coupon list.
 HLL_LG_K = 12
-# percentile_approx accuracy: rank error at most 1/accuracy of the group size.
-PERCENTILE_ACCURACY = 10_000
+# KLL quantile sketch size: about 0.3% normalised rank error; groups of up to
+# k values are kept whole, so their quantiles are exact.
+KLL_K = 1_000
 
 
 def daily_revenue_by_category(typed: DataFrame, products: DataFrame) -> DataFrame:
@@ -60,13 +61,20 @@ def approx_distinct_customers_per_day(typed: DataFrame, lg_k: int = HLL_LG_K) ->
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("customers"))
 
 
-def approx_total_quantiles(typed: DataFrame, products: DataFrame) -> DataFrame:
-    """Per category (as in the daily revenue): lines, approximate p50 and p90 of total_price."""
-    joined = typed.select("product_id", "total_price").join(
-        products.select("product_id", "category"), on="product_id", how="left")
-    q = F.percentile_approx("total_price", [0.5, 0.9], PERCENTILE_ACCURACY)
-    return joined.groupBy("category").agg(F.count(F.lit(1)).alias("lines"), q.alias("_q")).select(
-        "category", "lines", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+def approx_total_quantiles(typed: DataFrame, products: DataFrame, k: int = KLL_K) -> DataFrame:
+    """Per category (as in the daily revenue): lines, approximate p50 and p90 of total_price.
+
+    One mergeable quantile sketch per product is built before the join, so
+    the join carries one sketch per product instead of every order line;
+    the sketches are merged per category.
+    """
+    per_product = typed.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.kll_sketch_agg_double("total_price", k).alias("_s"))
+    joined = per_product.join(products.select("product_id", "category"), on="product_id", how="left")
+    merged = joined.groupBy("category").agg(F.sum("lines").cast("bigint").alias("lines"),
+                                            F.kll_merge_agg_double("_s", k).alias("_m"))
+    return merged.select("category", "lines", F.kll_sketch_get_quantile_double("_m", F.lit(0.5)).alias("p50"),
+                         F.kll_sketch_get_quantile_double("_m", F.lit(0.9)).alias("p90"))
 
 
 def email_duplicates(customers: DataFrame) -> DataFrame:
