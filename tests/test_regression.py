@@ -122,3 +122,18 @@ def test_lines_by_group_matches_numpy(spark):
     r2 = 1 - np.sum((a[:, 1] - slope * a[:, 0] - intercept) ** 2) / np.sum((a[:, 1] - a[:, 1].mean()) ** 2)
     assert got["a"]["slope"] == pytest.approx(slope) and got["a"]["r2"] == pytest.approx(r2)
     assert got["b"]["slope"] == 0.0 and got["b"]["r2"] == pytest.approx(0.0, abs=1e-9)
+
+
+def test_merged_part_moments_equal_direct_moments(spark):
+    rng = np.random.default_rng(8)
+    # Made-up rows: groups split into parts of very different sizes and means.
+    data = [(f"g{int(g)}", int(p), float(x), float(1000 * p + 3 * x + rng.normal()))
+            for g, p, x in zip(rng.integers(0, 3, 600), rng.integers(0, 12, 600), rng.integers(1, 6, 600))]
+    df = spark.createDataFrame(data, "g STRING, p INT, quantity DOUBLE, total_price DOUBLE")
+    direct = {r["g"]: r for r in regression.lines_by_group(df, "g", 1).collect()}
+    parts = df.groupBy("g", "p").agg(*regression.moments())
+    merged = {r["g"]: r for r in regression.lines_from_moments(regression.merge_moments(parts, "g"), "g", 1).collect()}
+    assert set(direct) == set(merged)
+    for g in direct:
+        for col in ("rows", "slope", "intercept", "r2"):
+            assert merged[g][col] == pytest.approx(direct[g][col], rel=1e-9)

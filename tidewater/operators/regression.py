@@ -316,14 +316,37 @@ def lines_by_group(df: DataFrame, group: str, min_rows: int = 10, x: str = FEATU
     One grouping. For the least-squares line with intercept, in-sample
     SSE = syy - sxy**2 / sxx, so r2 needs no second pass.
     """
-    stats = df.groupBy(group).agg(*moments(x, y)).where(F.col("n") >= min_rows)
-    slope_intercept = line_from_moments()
+    return lines_from_moments(df.groupBy(group).agg(*moments(x, y)), group, min_rows)
+
+
+def merge_moments(parts: DataFrame, group: str) -> DataFrame:
+    """Merge per-part moments (n, mean_x, mean_y, sxx, sxy, syy) into per-group moments.
+
+    Uses the parallel form: centred sums add up once each part's mean offset
+    from the group mean is accounted for, so no precision is lost to large
+    raw sums. The window spans one group's parts (one row per part).
+    """
+    w = Window.partitionBy(group)
+    n_total = F.sum("n").over(w)
+    with_means = parts.withColumn("_gx", F.sum(F.col("n") * F.col("mean_x")).over(w) / n_total) \
+        .withColumn("_gy", F.sum(F.col("n") * F.col("mean_y")).over(w) / n_total)
+    dx, dy = F.col("mean_x") - F.col("_gx"), F.col("mean_y") - F.col("_gy")
+    return with_means.groupBy(group).agg(
+        F.sum("n").alias("n"), F.first("_gx").alias("mean_x"), F.first("_gy").alias("mean_y"),
+        F.sum(F.col("sxx") + F.col("n") * dx * dx).alias("sxx"),
+        F.sum(F.col("sxy") + F.col("n") * dx * dy).alias("sxy"),
+        F.sum(F.col("syy") + F.col("n") * dy * dy).alias("syy"))
+
+
+def lines_from_moments(stats: DataFrame, group: str, min_rows: int = 10) -> DataFrame:
+    """Rows, slope, intercept and in-sample r2 per group from its moments (groups under ``min_rows`` dropped)."""
+    stats = stats.where(F.col("n") >= min_rows)
     sse = F.when(F.col("sxx") > 0, F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")).otherwise(
         F.col("syy"))
     sse = F.greatest(sse, F.lit(0.0))
     r2 = (F.when(F.col("syy") > 0, 1 - sse / F.col("syy"))
           .when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
-    return stats.select(group, F.col("n").cast("bigint").alias("rows"), *slope_intercept, r2.alias("r2"))
+    return stats.select(group, F.col("n").cast("bigint").alias("rows"), *line_from_moments(), r2.alias("r2"))
 
 
 def _merge(a: dict, b: dict) -> dict:

@@ -220,9 +220,10 @@ def fit_order_total_iterative(spark: SparkSession, data_dir: str, max_iter: int
 def order_model_by_category(spark: SparkSession, data_dir: str, min_rows: int = 10) -> DataFrame:
     """One least-squares line per product category with in-sample r2."""
     products = read_table(spark, data_dir, "shop_products").select("product_id", "category")
-    rows = typed(spark, data_dir).select("product_id", "quantity", "total_price").join(
-        products, on="product_id", how="inner").where(F.col("category").isNotNull())
-    return regression.lines_by_group(rows, "category", min_rows)
+    # Moments per product first: the join then carries one row per product, not per order line.
+    per_product = typed(spark, data_dir).groupBy("product_id").agg(*regression.moments())
+    parts = per_product.join(products, on="product_id", how="inner").where(F.col("category").isNotNull())
+    return regression.lines_from_moments(regression.merge_moments(parts, "category"), "category", min_rows)
 
 
 def cross_validate_order_model(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
