@@ -89,14 +89,21 @@ def email_duplicates(customers: DataFrame) -> DataFrame:
 
 
 def dangling_references(typed: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Typed order rows whose customer or product is not in the master tables."""
-    known_c = customers.select("customer_id").distinct().withColumn("_c", F.lit(True))
-    known_p = products.select("product_id").distinct().withColumn("_p", F.lit(True))
+    """Typed order rows whose customer or product is not in the master tables.
+
+    The missing ids are found from the distinct ids of the orders (an
+    anti-join of two key sets), and only that usually tiny set is joined back
+    to the order lines, so the lines are not shuffled against the masters.
+    """
+    def missing(key: str, master: DataFrame, flag: str) -> DataFrame:
+        return (typed.select(key).distinct().join(master.select(key), on=key, how="left_anti")
+                .withColumn(flag, F.lit(True)))
+
     flagged = (typed.select("order_id", "customer_id", "product_id")
-               .join(known_c, on="customer_id", how="left")
-               .join(known_p, on="product_id", how="left"))
-    missing = (F.when(F.col("_c").isNull() & F.col("_p").isNull(), F.lit("both"))
-               .when(F.col("_c").isNull(), F.lit("customer"))
-               .when(F.col("_p").isNull(), F.lit("product")))
-    return flagged.select("order_id", "customer_id", "product_id", missing.alias("missing")).where(
+               .join(missing("customer_id", customers, "_mc"), on="customer_id", how="left")
+               .join(missing("product_id", products, "_mp"), on="product_id", how="left"))
+    kind = (F.when(F.col("_mc").isNotNull() & F.col("_mp").isNotNull(), F.lit("both"))
+            .when(F.col("_mc").isNotNull(), F.lit("customer"))
+            .when(F.col("_mp").isNotNull(), F.lit("product")))
+    return flagged.select("order_id", "customer_id", "product_id", kind.alias("missing")).where(
         F.col("missing").isNotNull())
