@@ -21,11 +21,10 @@ from __future__ import annotations
 
 import argparse
 import sys
-import uuid
 
 from pyspark.sql import SparkSession
 
-from tidewater.operators import quality, regression
+from tidewater.operators import quality
 from tidewater.operators.silver import drop_incomplete_rows
 from tidewater.session import build_session, join_path
 from tidewater.sources import csvfiles, lake
@@ -63,26 +62,11 @@ def validate_silver(spark: SparkSession, silver: str, key: str | None = None, su
 
 
 def train(spark: SparkSession, silver: str, workspace: str, fmt: str = "parquet") -> dict:
-    """Check, clean, split, fit, evaluate, store, register and record one model run from silver."""
-    table = lake.read_table(spark, silver, fmt)
-    regression.require_columns(table, [regression.FEATURE, regression.LABEL])
-    usable = regression.usable_orders(table)
-    regression.require_rows(usable)
-    split = regression.split_train_test(usable).cache()
-    try:
-        rows = split.count()
-        model = regression.fit_pipeline(split.where("NOT is_test"))
-        metrics = regression.evaluate(model.transform(split.where("is_test")))
-        run_id = uuid.uuid4().hex
-        path = regression.store_model(model, join_path(workspace, "models", run_id))
-        version = regression.register_model(spark, join_path(workspace, "registry"), regression.MODEL_NAME,
-                                            path, run_id)
-        record = regression.run_record(metrics, rows, regression.MODEL_NAME if version else None, run_id)
-        regression.append_run(record, join_path(workspace, "runs"))
-        record.show(truncate=False)
-        return {"run_id": run_id, "model_path": path, "version": version}
-    finally:
-        split.unpersist()
+    """Check, clean, split, fit, evaluate, store, register and record one model run from the silver table."""
+    from tidewater.plans.orders import train_on
+    run = train_on(spark, lake.read_table(spark, silver, fmt), workspace)
+    spark.read.parquet(run["runs_path"]).where(f"run_id = '{run['run_id']}'").show(truncate=False)
+    return run
 
 
 def main(argv: list[str] | None = None) -> int:

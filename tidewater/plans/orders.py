@@ -238,13 +238,17 @@ def _workspace(spark: SparkSession, workspace: str | None) -> str:
 
 
 def train_model(spark: SparkSession, data_dir: str, workspace: str | None = None) -> dict:
-    """Check, clean, split, fit, evaluate, store, register and record one training run.
+    """One training run on the silver orders of ``data_dir`` (see :func:`train_on`)."""
+    return train_on(spark, silver(spark, data_dir), workspace)
+
+
+def train_on(spark: SparkSession, clean: DataFrame, workspace: str | None = None) -> dict:
+    """Check, clean, split, fit, evaluate, store, register and record one training run on silver orders.
 
     ``workspace`` holds ``models/``, ``registry/`` and ``runs/``. Returns the
     run's figures and paths.
     """
     base = _workspace(spark, workspace)
-    clean = silver(spark, data_dir)
     regression.require_columns(clean, [regression.FEATURE, regression.LABEL])
     usable = regression.usable_orders(clean)
     regression.require_rows(usable)
