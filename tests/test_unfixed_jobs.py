@@ -126,3 +126,16 @@ def test_run_log_matches_evaluation(spark, sf_small):
     assert row["model_name"] == "orders_mvp_model" and row["run_id"]
     usable = JOBS["training_frame"](spark, sf_small).count()
     assert row["rows_used"] == usable
+
+
+def test_first_file_sample_reads_one_file(spark, sf_small, tmp_path):
+    from tidewater.plans import orders
+    from tidewater.sources import lake
+    silver_path = str(tmp_path / "silver")
+    # Two files, so the sample is a strict part of the table.
+    orders.silver(spark, sf_small).repartition(2).write.parquet(silver_path)
+    first = sorted(lake.file_inventory(spark, silver_path).collect(), key=lambda r: r["file_name"])[0]
+    sampled = lake.sample_files(spark, silver_path, max_files=1)
+    assert sampled.count() == first["rows"]
+    rows = {r["rule"]: r for r in orders.validate_first_file_sample(spark, sf_small).collect()}
+    assert rows["expect_table_row_count_to_be_between"]["success"] is True
