@@ -139,3 +139,11 @@ def test_first_file_sample_reads_one_file(spark, sf_small, tmp_path):
     assert sampled.count() == first["rows"]
     rows = {r["rule"]: r for r in orders.validate_first_file_sample(spark, sf_small).collect()}
     assert rows["expect_table_row_count_to_be_between"]["success"] is True
+
+
+def test_silver_rerun_replaces_the_table(spark, sf_small, tmp_path):
+    from tidewater.plans import orders
+    path = str(tmp_path / "silver")
+    first = sorted(map(tuple, orders.bronze_to_silver_orders(spark, sf_small, silver_path=path).collect()))
+    second = sorted(map(tuple, orders.bronze_to_silver_orders(spark, sf_small, silver_path=path).collect()))
+    assert first == second and len(first) == orders.silver(spark, sf_small).count()
