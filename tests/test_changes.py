@@ -237,3 +237,12 @@ def test_route_events(spark):
     events = spark.createDataFrame([("orders", 1), ("customers", 2), ("secrets", 3)], "table STRING, id INT")
     routed = cdc.route_events(events, tables=["orders", "customers"]).collect()
     assert sorted(r["topic"] for r in routed) == ["debezium.public.customers", "debezium.public.orders"]
+
+
+def test_op_counts_read_the_op_of_ill_typed_envelopes(spark):
+    # Made-up messages: the second has a text lsn, the third is a heartbeat, the fourth is cut short.
+    msgs = _messages(spark, ['{"op":"c","source":{"lsn":1},"after":{"order_id":1}}',
+                             '{"op":"u","source":{"lsn":"x"},"after":{"order_id":1}}',
+                             '{"ts_ms": 5}', '{"op":"d", "bef', None])
+    kinds = {r["kind"]: r["messages"] for r in cdc.message_kinds(msgs).collect()}
+    assert kinds == {"c": 1, "u": 1, "other": 2, "tombstone": 1}

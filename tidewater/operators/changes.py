@@ -173,10 +173,21 @@ def version_history(events: DataFrame, table: str, columns: Sequence[str], range
 
 # ---- audits of the message log ------------------------------------------------------------
 
+def _any_op() -> Column:
+    """The op of a message read from ``payload.op`` or ``op``, also when other envelope fields do not fit.
+
+    Values that parsed as an envelope object use the parsed op; only the rest
+    are parsed again, schema-free.
+    """
+    v = F.try_parse_json(decoded_text("value"))
+    return F.when(F.col("env.ok"), F.col("env.op")).otherwise(F.coalesce(
+        F.try_variant_get(v, "$.payload.op", "string"), F.try_variant_get(v, "$.op", "string")))
+
+
 def message_kinds(messages: DataFrame) -> DataFrame:
     """Messages per topic and kind: the envelope op, 'tombstone' for a null value, else 'other'."""
     env = with_envelope(messages)
-    op = F.col("env.op")
+    op = _any_op()
     kind = (F.when(F.col("value").isNull(), F.lit("tombstone"))
             .when(op.isin(*OPS), op).otherwise(F.lit("other")))
     return env.groupBy("topic", kind.alias("kind")).agg(F.count(F.lit(1)).alias("messages"))
@@ -188,8 +199,7 @@ def malformed(messages: DataFrame) -> DataFrame:
     # Values that parsed as an envelope object are valid JSON; only the rest
     # are parsed again, schema-free, to tell invalid JSON from other shapes.
     v = F.try_parse_json(decoded_text("value"))
-    op = F.when(F.col("env.ok"), F.col("env.op")).otherwise(F.coalesce(
-        F.try_variant_get(v, "$.payload.op", "string"), F.try_variant_get(v, "$.op", "string")))
+    op = _any_op()
     reason = (F.when(F.col("value").isNull(), F.lit(None))
               .when(~F.col("env.ok") & v.isNull(), F.lit("invalid_json"))
               .when(op.isNull(), F.lit("not_envelope"))
