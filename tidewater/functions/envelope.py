@@ -6,7 +6,8 @@ depending on the converter settings of the connector. Row images are kept as
 raw JSON text (a STRING field in ``from_json`` captures a nested object
 verbatim) and parsed against a per-table schema only where a job needs typed
 columns. One ``from_json`` call per message serves every field; a
-``_corrupt_record`` column marks values that are not a well-typed JSON object.
+``_corrupt_record`` column marks values that did not parse cleanly, and only
+those are checked again for being JSON at all.
 """
 
 from __future__ import annotations
@@ -43,15 +44,17 @@ def parse_message(text: Column) -> Column:
 def with_envelope(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``env``: the decoded envelope of each message.
 
-    Fields: ``ok`` (the value is a JSON object of the expected shape),
+    Fields: ``ok`` (the value is JSON; fields that do not fit are null),
     ``wrapped``, ``op``, ``before`` and ``after`` (JSON text or null),
     ``ts_ms``, ``commit_ms`` (source.ts_ms), ``lsn``, ``payload_after``
     (strict wrapped image, as the original stream read it).
     """
-    j = parse_message(decoded_text(value))
-    parsed = df.withColumn("_msg", j)
+    parsed = df.withColumn("_text", decoded_text(value)).withColumn("_msg", parse_message(F.col("_text")))
     m = F.col("_msg")
-    ok = m.isNotNull() & m["_corrupt_record"].isNull()
+    # A value whose fields do not all fit the envelope types still parses field
+    # by field (misfits become null); only text that is not JSON at all is
+    # rejected. The schema-free check runs only for the values flagged.
+    ok = m.isNotNull() & (m["_corrupt_record"].isNull() | F.try_parse_json(F.col("_text")).isNotNull())
     wrapped = m["payload"].isNotNull()
 
     def pick(field: str) -> Column:
@@ -68,7 +71,7 @@ def with_envelope(df: DataFrame, value: str = "value") -> DataFrame:
         pick("source")["lsn"].alias("lsn"),
         F.when(ok, m["payload"]["after"]).alias("payload_after"),
     )
-    return parsed.withColumn("env", env).drop("_msg")
+    return parsed.withColumn("env", env).drop("_msg", "_text")
 
 
 # Passing an explicit parse mode keeps each image parse whole: without options
