@@ -1,4 +1,4 @@
-"""Quality rules and the fail-fast gate on the key cases of the original checks."""
+"""Quality rules and the fail-fast gate on their key cases."""
 
 import pytest
 

@@ -47,7 +47,7 @@ def with_envelope(df: DataFrame, value: str = "value") -> DataFrame:
     Fields: ``ok`` (the value is JSON; fields that do not fit are null),
     ``wrapped``, ``op``, ``before`` and ``after`` (JSON text or null),
     ``ts_ms``, ``commit_ms`` (source.ts_ms), ``lsn``, ``payload_after``
-    (strict wrapped image, as the original stream read it).
+    (strict: only the image of a wrapped envelope).
     """
     parsed = df.withColumn("_text", decoded_text(value)).withColumn("_msg", parse_message(F.col("_text")))
     m = F.col("_msg")

@@ -18,7 +18,7 @@ CUSTOMER_IMAGE = "customer_id BIGINT, name STRING, email STRING, created_at STRI
 PRODUCT_IMAGE = ("product_id BIGINT, name STRING, category STRING, price DOUBLE, "
                  "stock_quantity BIGINT, created_at STRING")
 
-# The single example schema the original stream job applied to every topic.
+# One example schema that the shared-schema landing applies to every topic.
 EXAMPLE_IMAGE = "id STRING, name STRING, email STRING"
 
 # Per table: image schema, id field and the columns whose text is a timestamp.
