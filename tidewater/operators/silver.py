@@ -1,8 +1,9 @@
 """Cleaning raw order exports into silver tables.
 
 Bronze orders arrive as six text columns read from CSV. Silver is the plain
-clean step: drop every row with a missing field and keep all values as text. The typed, de-duplicated and coerced variants below
-build on it. All operators are narrow except where a grouping is the point
+clean step: drop every row with a missing field and keep all values as text.
+The typed, de-duplicated and coerced variants below build on it. All
+operators are narrow except where a grouping is the point
 (de-duplication, per-customer grouping), and those use partial aggregation so
 a hot key is pre-combined on the map side.
 """
