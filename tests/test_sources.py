@@ -59,3 +59,38 @@ def test_object_store_settings_and_layout():
     assert conf["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
     assert lake_layout() == {"bronze_orders": "s3a://lake/bronze/orders.csv",
                              "silver_orders": "s3a://lake/silver/orders_delta"}
+
+
+class _Context:
+    def __init__(self, master, checkpoint=None):
+        self.master = master
+        self._checkpoint = checkpoint
+
+    def getCheckpointDir(self):
+        return self._checkpoint
+
+
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+
+class _Session:
+    """A stand-in session object for checks that only look at the master and settings."""
+
+    def __init__(self, master, checkpoint=None):
+        self.sparkContext = _Context(master, checkpoint)
+        self.conf = _Conf()
+
+
+def test_cluster_sessions_refuse_local_defaults():
+    import pytest
+    from tidewater.session import shared_dir
+    from tidewater.sources import jdbc
+    cluster = _Session("spark://cluster:7077")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(cluster)
+    with pytest.raises(ValueError, match="JDBC URL"):
+        jdbc.default_url(cluster, None)
+    assert jdbc.default_url(cluster, "jdbc:postgresql://db/shop") == "jdbc:postgresql://db/shop"
+    assert shared_dir(_Session("spark://cluster:7077", "hdfs:///shared/ckpt/")) == "hdfs:///shared/ckpt"
