@@ -38,6 +38,7 @@ def lenient_text(value: Column | str = "value") -> Column:
 
 
 def parse_message(text: Column) -> Column:
+    """One ``from_json`` of a message text against :data:`MESSAGE_JSON` (misfits land in ``_corrupt_record``)."""
     return F.from_json(text, MESSAGE_JSON, {"columnNameOfCorruptRecord": "_corrupt_record"})
 
 

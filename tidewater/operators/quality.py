@@ -31,6 +31,8 @@ RESULT_SCHEMA = ("rule_id BIGINT, suite_name STRING, rule_order INT, rule STRING
 
 @dataclass(frozen=True)
 class Rule:
+    """One declarative check: its type, optional column, inclusive bounds and target table."""
+
     rule_id: int
     suite_name: str
     rule_order: int

@@ -180,6 +180,7 @@ def evaluate(scored_test: DataFrame) -> DataFrame:
 
 
 def line_values(line: DataFrame) -> tuple[float, float]:
+    """(slope, intercept) of a one-row line frame, as plain numbers."""
     row = line.first()
     return float(row["slope"]), float(row["intercept"])
 
@@ -229,6 +230,7 @@ def fit_pipeline(train: DataFrame, x: str = FEATURE, y: str = LABEL) -> Pipeline
 
 
 def pipeline_line(model: PipelineModel) -> tuple[float, float]:
+    """(slope, intercept) of a fitted order-total pipeline model."""
     line = model.stages[-1]
     return float(line.getOrDefault(line.slope)), float(line.getOrDefault(line.intercept))
 
@@ -254,6 +256,7 @@ def store_model(model: PipelineModel, path: str) -> str:
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a stored pipeline model for batch scoring."""
     return PipelineModel.load(path)
 
 

@@ -70,6 +70,7 @@ def train(spark: SparkSession, silver: str, workspace: str, fmt: str = "parquet"
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one command; returns the exit status."""
     from tidewater.plans.catalog import JOBS
 
     parser = argparse.ArgumentParser(prog="tidewater")

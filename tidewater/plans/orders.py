@@ -36,6 +36,7 @@ from tidewater.sources.tables import read_table
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze orders as exported: six text columns."""
     return read_table(spark, data_dir, "bronze_orders")
 
 

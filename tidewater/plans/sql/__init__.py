@@ -13,12 +13,15 @@ _HERE = Path(__file__).parent
 
 
 def names() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
 def load(name: str) -> str:
+    """The reference SQL of one job."""
     return (_HERE / f"{name}.sql").read_text()
 
 
 def all_sql() -> dict[str, str]:
+    """Every job's reference SQL by job name."""
     return {name: load(name) for name in names()}

@@ -42,4 +42,5 @@ CHANGE_TOPIC_PATTERN = "debezium.public.*"
 
 
 def change_topic(table: str, prefix: str = TOPIC_PREFIX, schema: str = TOPIC_SCHEMA) -> str:
+    """The change topic of a table: ``<prefix>.<schema>.<table>``."""
     return f"{prefix}.{schema}.{table}"

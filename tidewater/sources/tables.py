@@ -8,6 +8,7 @@ from tidewater.session import join_path
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of the stored table ``name`` in ``folder``."""
     return join_path(folder, f"{name}.parquet")
 
 
