@@ -13,6 +13,7 @@ from tidewater.llm.jaccard import similar_documents
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.neighbours import nearest_neighbours
 from tidewater.llm.quality import quality_scores, train_quality
+from tidewater.llm.repeats import remove_repeats
 from tidewater.llm.secrets import FORMATS, KINDS, find_secrets
 from tidewater.llm.tokens import section_tokens
 from tidewater.llm.toxicity import is_held_out, toxicity_scores, train_toxicity
@@ -89,3 +90,10 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector (by id), searched among all."""
     return nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when 100-byte strings that stand earlier in the corpus are removed."""
+    left = remove_repeats(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
