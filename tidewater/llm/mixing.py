@@ -50,11 +50,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, cap: float = 2.0,
                 seed: int = 0, id_column: str = "doc_id", text_column: str = "text",
-                source_column: str = "source") -> DataFrame:
+                source_column: str = "source", columns: list[str] | None = None) -> DataFrame:
     """How often each document enters the mix.
 
-    Columns: ``doc`` (the whole input row as a struct, so its columns can have
-    any names), ``size`` in words, ``source_size``, ``target`` (its source's)
+    Columns: ``doc`` (the input row as a struct, so its columns can have any
+    names; only ``columns`` of it if given), ``size`` in words, ``source_size``, ``target`` (its source's)
     and ``copies`` (0 to ``cap``, rounded up). ``cap`` limits how often any
     text is repeated.
 
@@ -63,9 +63,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     documents. An empty table gives an empty result. The same rows and seed
     give the same mix however the rows are partitioned.
     """
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"),
-                       docs[f"`{source_column}`"].alias("source"), word_count(docs[f"`{text_column}`"]).alias("size"))
-    order = [F.col("source"), F.col("size"), F.col(f"doc.`{id_column}`")]
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in columns or docs.columns]).alias("doc"),
+                       docs[f"`{source_column}`"].alias("source"), word_count(docs[f"`{text_column}`"]).alias("size"),
+                       docs[f"`{id_column}`"].alias("id"))
+    order = [F.col("source"), F.col("size"), F.col("id")]
     # The row number is final once stored: partition in the upper bits, place in the partition below.
     lined = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
         "place", F.monotonically_increasing_id()), "mix")

@@ -26,7 +26,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the weighted mix of sources takes."""
-    return mix_sources(table(spark, data_dir, "documents").select("doc_id", "text", "source")).select(
+    return mix_sources(table(spark, data_dir, "documents"), columns=["doc_id", "source"]).select(
         "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies",
         "doc.source")
 
