@@ -13,7 +13,9 @@ leaves at once:
 3. Units that agree in the first digit only, at the edges of repeated passages,
    are sorted to the full depth, one suffix each.
 
-Groups are compared by 64-bit hashes, two of them for every repeated window.
+Within one text repeats are found on the spot, so across texts a group needs no
+more than its smallest id. Groups are compared by 64-bit hashes: among n
+windows, the chance that one is taken for another is about n / 2**64.
 """
 
 from __future__ import annotations
@@ -28,8 +30,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.store import key_filter, may_hold, stored
 from tidewater.llm.words import prefix_hashes, range_hashes
 
-PIECE = 2_000_000
-PLACE_BITS = np.uint64(23)
+PIECE = 500_000
+PLACE_BITS = np.uint64(20)
 
 
 def _pieces(texts: Sequence[str | None], window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -101,64 +103,73 @@ def _first_digits(window: int):
 
 
 def _shared_units(window: int, shared):
+    """The units whose first digit may be shared; ``again`` marks those that their own text repeats."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            last, seen = -1, np.zeros(0, dtype=np.int64)
             for found in units(batch["text"].to_pylist(), window):
                 keep = may_hold(shared.value, found["digit"].view(np.uint64))
+                row, digit, whole, start, starts = (c[keep] for c in found.values())
+                again = _repeats(row, whole)
+                # A long text goes on from one portion to the next.
+                again |= (row == last) & np.isin(whole, seen)
+                if len(row):
+                    more = whole[row == row[-1]]
+                    last, seen = row[-1], np.concatenate((seen, more)) if row[-1] == last else more
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"].take(pa.array(found["row"][keep])),
-                     *(pa.array(found[c][keep]) for c in ("digit", "whole", "start", "starts"))],
-                    ["id", "digit", "whole", "start", "starts"])
+                    [batch["id"].take(pa.array(row)), *map(pa.array, (digit, whole, start, starts, again))],
+                    ["id", "digit", "whole", "start", "starts", "again"])
     return run
 
 
+def _repeats(row: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Which entries repeat an earlier one of the same row."""
+    order = np.lexsort((whole, row))
+    again = np.zeros(len(row), dtype=bool)
+    again[order[1:]] = (np.diff(whole[order]) == 0) & (np.diff(row[order]) == 0)
+    return again
+
+
 def _full_depth(window: int):
     """One row per suffix of the open units of a text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, (text, opened) in enumerate(zip(batch["text"], batch["open"], strict=True)):
                 data = np.frombuffer((text.as_py() or "").encode("utf-8", "replace"), dtype=np.uint8)
-                fields = opened.values.flatten()
-                first, count = fields[0].to_numpy(), fields[1].to_numpy()
+                first, count = (f.to_numpy() for f in opened.values.flatten())
                 offset = np.repeat(np.cumsum(count) - count, count)
                 start = np.unique(np.repeat(first, count) + np.arange(count.sum()) - offset)
                 start = start[start + window <= len(data)]
-                whole = range_hashes(prefix_hashes(data), start, start + window)
+                whole = range_hashes(prefix_hashes(data), start, start + window).view(np.int64)
+                same = np.full(len(start), row)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"].take(pa.array(np.full(len(start), row))), pa.array(whole.view(np.int64)),
-                     pa.array(start)], ["id", "whole", "start"])
+                    [batch["id"].take(pa.array(same)), *map(pa.array, (whole, start, _repeats(same, whole)))],
+                    ["id", "whole", "start", "again"])
     return run
 
 
-def _later(rows: DataFrame, digits: list[str], first: DataFrame) -> DataFrame:
-    """The rows whose group has an earlier member."""
-    return rows.join(first.where("members > 1").select(*digits, "first"), digits).where(
-        ~F.struct("id", "start").eqNullSafe(F.col("first")))
-
-
-def _firsts(rows: DataFrame, digits: list[str], *more) -> DataFrame:
-    return rows.groupBy(*digits).agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("members"), *more)
-
-
 def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
     """``id``, ``start`` and ``end`` of byte ranges made of windows that start earlier; ranges may overlap."""
     id_type = texts.schema["id"].dataType.simpleString()
     digits = texts.select("text").mapInArrow(_first_digits(window), "digit long, units long")
     shared = key_filter(digits.groupBy("digit").agg(F.sum("units").alias("units")).where("units > 1"), "digit")
     found = stored(texts.select("id", "text").mapInArrow(
-        _shared_units(window, shared), f"id {id_type}, digit long, whole long, start long, starts long"), "units")
-    first = stored(_firsts(found, ["digit", "whole"], F.max("starts").alias("starts")), "unit-groups")
-    copied = _later(found, ["digit", "whole"], first).select(
-        "id", "start", (F.col("start") + F.col("starts") - 1 + window).alias("end"))
+        _shared_units(window, shared), f"id {id_type}, digit long, whole long, start long, starts long, again boolean"),
+        "units")
+    groups = found.groupBy("digit", "whole").agg(F.min("id").alias("first"))
+    kinds = groups.groupBy("digit").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    later = F.col("again") | ~F.col("id").eqNullSafe(F.col("first"))
+    placed = stored(found.join(groups, ["digit", "whole"]).select("id", "digit", "start", "starts", later.alias("later")),
+                    "placed-units")
+    copied = placed.where("later").select("id", "start", (F.col("start") + F.col("starts") - 1 + window).alias("end"))
     # Only the first of equal units can still have windows of its own; the others are repeats already.
-    mixed = first.groupBy("digit").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    opened = stored(first.join(mixed, "digit").groupBy(F.col("first.id").alias("id")).agg(
-        F.collect_list(F.struct("first.start", "starts")).alias("open")), "open-units")
-    suffixes = _only(texts, opened).join(opened, "id").mapInArrow(
-        _full_depth(window), f"id {id_type}, whole long, start long")
-    suffixes = stored(suffixes, "suffixes")
-    edges = _later(suffixes, ["whole"], _firsts(suffixes, ["whole"])).select(
-        "id", "start", (F.col("start") + window).alias("end"))
+    opened = stored(placed.where("not later").join(kinds, "digit").groupBy("id").agg(
+        F.collect_list(F.struct("start", "starts")).alias("open")), "open-units")
+    suffixes = stored(_only(texts, opened).join(
+        opened.withColumnRenamed("id", "owner"), F.col("id").eqNullSafe(F.col("owner"))).select("id", "text", "open").mapInArrow(
+        _full_depth(window), f"id {id_type}, whole long, start long, again boolean"), "suffixes")
+    firsts = suffixes.groupBy("whole").agg(F.min("id").alias("first"), F.count("*").alias("members")).where("members > 1")
+    edges = suffixes.join(firsts, "whole").where(later).select("id", "start", (F.col("start") + window).alias("end"))
     return copied.unionByName(edges)
 
 
@@ -200,7 +211,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, id_column: str = "doc_id"
                    text_column: str = "text") -> DataFrame:
     """Every document without the bytes covered by a ``window``-byte string that also starts earlier.
 
-    Earlier is a smaller id (null first), or the same document and an earlier
+    Earlier is a smaller id (null last), or the same document and an earlier
     start; strings may overlap themselves, and are judged on the whole input,
     not on what is left of it. Columns: the id, ``kept`` (UTF-8 bytes, which
     may be cut inside a character), ``n_bytes`` of the whole text and

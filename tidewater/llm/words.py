@@ -14,7 +14,7 @@ from functools import cache
 
 import numpy as np
 
-PIECE_CHARS = 2_000_000
+PIECE_CHARS = 500_000
 BASE = 0x9E3779B97F4A7C15
 SPACE = re.compile(r"[\t-\r ]")
 
