@@ -24,11 +24,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.store import key_filter, may_hold, stored
-from tidewater.llm.words import prefix_hashes, range_hashes
+from tidewater.llm.words import mixed, prefix_hashes, range_hashes
 
 PIECE = 500_000
 PLACE_BITS = np.uint64(20)
@@ -88,7 +89,8 @@ def units(texts: Sequence[str | None], window: int) -> Iterator[dict[str, np.nda
         last = np.append(inside[np.flatnonzero(new)[1:] - 1], inside[-1])
         at = anchor[first]
         form = ((at - first) * window + last - first).astype(np.uint64)
-        yield {"row": rows[owner[first]], "digit": digits[at].view(np.int64),
+        # The smallest hashes crowd near zero; scrambled again they spread over all values.
+        yield {"row": rows[owner[first]], "digit": mixed(~digits[at]).view(np.int64),
                "whole": (range_hashes(prefix, first, last + window) + form).view(np.int64),
                "start": first - bounds[owner[first]] + places[owner[first]], "starts": last - first + 1}
 
@@ -173,18 +175,25 @@ def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
     return copied.unionByName(edges)
 
 
-def _only(texts: DataFrame, wanted: DataFrame, others: bool = False) -> DataFrame:
-    """The texts whose id may be among ``wanted``, or the others: a filter before a join, not instead of it."""
-    known = key_filter(wanted.select(F.xxhash64("id").alias("hash")), "hash", bits=24)
+def _only(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose id may be among ``wanted``: a filter before a join, not instead of it."""
+    known = _ids(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = may_hold(known.value, batch["hash"].to_numpy().view(np.uint64), bits=24)
-            yield batch.select(["id", "text"]).filter(pa.array(held != others))
+            yield batch.select(["id", "text"]).filter(pa.array(_held(known, batch)))
 
     return texts.select("id", "text", F.xxhash64("id").alias("hash")).mapInArrow(run, texts.select("id", "text").schema)
 
 
+def _ids(wanted: DataFrame) -> Broadcast:
+    return key_filter(wanted.select(F.xxhash64("id").alias("hash")), "hash", bits=24)
+
+
+def _held(known: Broadcast, batch: pa.RecordBatch) -> np.ndarray:
+    return may_hold(known.value, batch["hash"].to_numpy().view(np.uint64), bits=24)
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What is left of each text, and its removed spans with touching ones merged."""
     for batch in batches:
@@ -223,10 +232,16 @@ def remove_repeats(docs: DataFrame, window: int = 100, id_column: str = "doc_id"
     texts = docs.select(docs[f"`{id_column}`"].alias("id"), docs[f"`{text_column}`"].alias("text"))
     ranges = stored(repeated_ranges(texts, window).groupBy("id").agg(
         F.collect_list(F.struct("start", "end")).alias("ranges")), "repeated-ranges")
+    known, id_type = _ids(ranges), texts.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, kept binary, n_bytes long, spans array<struct<start:long,end:long>>"
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rest = batch.filter(pa.array(~_held(known, batch)))
+            yield from _cut([rest.append_column("ranges", pa.nulls(rest.num_rows))])
+
+    # Documents without a repeat need no join.
+    others = texts.withColumn("hash", F.xxhash64("id")).mapInArrow(whole, schema)
     touched = _only(texts, ranges).join(ranges.withColumnRenamed("id", "owner"), F.col("id").eqNullSafe(F.col("owner")),
-                                        "left").select("id", "text", "ranges")
-    others = _only(texts, ranges, others=True).withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
-    id_type = texts.schema["id"].dataType.simpleString()
-    return touched.unionByName(others).mapInArrow(
-        _cut, f"id {id_type}, kept binary, n_bytes long, spans array<struct<start:long,end:long>>").withColumnRenamed(
-        "id", id_column)
+                                        "left").select("id", "text", "ranges").mapInArrow(_cut, schema)
+    return touched.unionByName(others).withColumnRenamed("id", id_column)
