@@ -20,7 +20,7 @@ windows, the chance that one is taken for another is about n / 2**64.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +31,11 @@ from pyspark.sql import functions as F
 from tidewater.llm.store import key_filter, may_hold, stored
 from tidewater.llm.words import mixed, prefix_hashes, range_hashes
 
-PIECE = 500_000
+PIECE = 250_000
 PLACE_BITS = np.uint64(20)
 
 
-def _pieces(texts: Sequence[str | None], window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _pieces(texts: Iterable[str | None], window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Joined bytes of several texts, and per piece of text: its row, its place in the joined bytes, its place in the text.
 
     Pieces of one text overlap by a window less one byte, so that every window
@@ -57,11 +57,16 @@ def _pieces(texts: Sequence[str | None], window: int) -> Iterator[tuple[np.ndarr
         yield _joined(held), np.array(rows), np.cumsum([0] + [len(h) for h in held]), np.array(places)
 
 
+def _read(column: pa.Array) -> Iterator[str | None]:
+    """The texts one by one, so that a batch isn't held twice."""
+    return (text.as_py() for text in column)
+
+
 def _joined(pieces: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(pieces), dtype=np.uint8)
 
 
-def units(texts: Sequence[str | None], window: int) -> Iterator[dict[str, np.ndarray]]:
+def units(texts: Iterable[str | None], window: int) -> Iterator[dict[str, np.ndarray]]:
     """The suffixes of ``texts`` as units: row, first digit, second digit, first start and number of starts."""
     run = window // 2
     for data, rows, bounds, places in _pieces(texts, window):
@@ -98,7 +103,7 @@ def units(texts: Sequence[str | None], window: int) -> Iterator[dict[str, np.nda
 def _first_digits(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for found in units(batch["text"].to_pylist(), window):
+            for found in units(_read(batch["text"]), window):
                 digit, count = np.unique(found["digit"], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(digit), pa.array(count)], ["digit", "units"])
     return run
@@ -109,7 +114,7 @@ def _shared_units(window: int, shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             last, seen = -1, np.zeros(0, dtype=np.int64)
-            for found in units(batch["text"].to_pylist(), window):
+            for found in units(_read(batch["text"]), window):
                 keep = may_hold(shared.value, found["digit"].view(np.uint64))
                 row, digit, whole, start, starts = (c[keep] for c in found.values())
                 again = _repeats(row, whole)
