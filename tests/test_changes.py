@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.functions.envelope import with_envelope
 from tidewater.operators import changes as cdc
 from tidewater.operators.ordered import max_before, next_in_key, quantile_ranges
 from tidewater.schemas import KAFKA_RECORD
@@ -246,3 +247,12 @@ def test_op_counts_read_the_op_of_ill_typed_envelopes(spark):
                              '{"ts_ms": 5}', '{"op":"d", "bef', None])
     kinds = {r["kind"]: r["messages"] for r in cdc.message_kinds(msgs).collect()}
     assert kinds == {"c": 1, "u": 1, "other": 2, "tombstone": 1}
+
+
+def test_text_after_the_value_and_single_quotes_are_not_json(spark):
+    # Deliberately broken messages, made up for the test.
+    good = '{"after": {"order_id": 1}, "op": "c", "source": {"lsn": 1}}'
+    texts = [good, good + " x", good + good, good.replace('"', "'"), " " + good + " "]
+    df = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "i INT, value BINARY")
+    ok = [r["ok"] for r in with_envelope(df).orderBy("i").select("env.ok").collect()]
+    assert ok == [True, False, False, False, True]

@@ -24,7 +24,7 @@ def test_latest_state_is_partially_aggregated(spark, sf_small):
 
 
 def test_suite_scans_silver_once(spark, sf_small):
-    df = orders.validate_silver_orders(spark, sf_small)
+    df = orders.suite_results(spark, sf_small)
     df.collect()
     plan = _plan(df)
     assert plan.count("bronze_orders.parquet") == 1

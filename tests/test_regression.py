@@ -137,3 +137,14 @@ def test_merged_part_moments_equal_direct_moments(spark):
     for g in direct:
         for col in ("rows", "slope", "intercept", "r2"):
             assert merged[g][col] == pytest.approx(direct[g][col], rel=1e-9)
+
+
+def test_constants_spread_over_partitions(spark):
+    rows = spark.range(1000).repartition(13).select(
+        F.lit(0.7).alias("quantity"), (F.col("id") * 0.1).alias("total_price"), (F.col("id") % 3).alias("part"))
+    assert regression.fit_line(rows).first()["slope"] == 0.0
+    parts = rows.groupBy("part").agg(*regression.moments()).withColumn("category", F.lit("Toys"))
+    line = regression.lines_from_moments(regression.merge_moments(parts, "category"), "category").first()
+    assert line["slope"] == 0.0
+    flat = rows.select(F.lit(5.1).alias("total_price"), (F.col("quantity") + 1).alias("prediction"))
+    assert flat.agg(*regression.error_metrics(flat)).first()["r2"] == 0.0

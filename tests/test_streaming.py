@@ -159,3 +159,17 @@ def test_upsert_with_compaction_reads_the_same(spark, tmp_path):
     assert jobs.compact_upserted(spark, compacted) == 2
     got = {r["order_id"]: (r["quantity"], r["last_lsn"]) for r in jobs.read_upserted(spark, compacted).collect()}
     assert got == expected
+
+
+def test_hourly_counts_with_lagging_and_late_repeated_messages(spark, tmp_path):
+    inbox, out, ckpt = str(tmp_path / "inbox"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    source, day = ChangeSource(folder=inbox, max_files_per_trigger=1), 86_400_000
+    start = 1_750_000_000_000 - 1_750_000_000_000 % 3_600_000
+    # Made-up broker times: one message lags by two days, another comes again eight days later.
+    for offset, (lsn, broker) in enumerate([(10, 0), (11, 3 * day), (12, day), (10, 8 * day), (13, 9 * day)]):
+        rows = [(b"k", _value("c", lsn, lsn, 1, start).encode(), "debezium.public.orders", 0, offset, None, 0)]
+        spark.createDataFrame(rows, KAFKA_RECORD).withColumn(
+            "timestamp", F.timestamp_millis(F.lit(start + broker))).coalesce(1).write.mode("append").parquet(inbox)
+        jobs.wait_all(jobs.hourly_counts(spark, source, out, ckpt), 300)
+    row = jobs.read_hourly_counts(spark, out).first()
+    assert (row["messages"], row["distinct_changes"]) == (5, 4)

@@ -39,7 +39,7 @@ def lenient_text(value: Column | str = "value") -> Column:
 
 def parse_message(text: Column) -> Column:
     """One ``from_json`` of a message text against :data:`MESSAGE_JSON` (misfits land in ``_corrupt_record``)."""
-    return F.from_json(text, MESSAGE_JSON, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    return F.from_json(text, MESSAGE_JSON, {"columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"})
 
 
 def with_envelope(df: DataFrame, value: str = "value") -> DataFrame:
@@ -53,9 +53,14 @@ def with_envelope(df: DataFrame, value: str = "value") -> DataFrame:
     parsed = df.withColumn("_text", decoded_text(value)).withColumn("_msg", parse_message(F.col("_text")))
     m = F.col("_msg")
     # A value whose fields do not all fit the envelope types still parses field
-    # by field (misfits become null); only text that is not JSON at all is
-    # rejected. The schema-free check runs only for the values flagged.
-    ok = m.isNotNull() & (m["_corrupt_record"].isNull() | F.try_parse_json(F.col("_text")).isNotNull())
+    # by field (misfits become null); only text that is not JSON is rejected.
+    # As the only element of an array it must be one whole value: the parse
+    # above stops after the first value and ignores what follows it. Flagged
+    # values are read once more without a schema, and without single quotes.
+    alone = F.concat(F.lit("["), "_text", F.lit("]"))
+    whole = F.coalesce(F.json_array_length(alone) == 1, F.lit(False))
+    ok = m.isNotNull() & whole & (m["_corrupt_record"].isNull() | F.from_json(
+        alone, "ARRAY<STRING>", {"allowSingleQuotes": "false"}).isNotNull())
     wrapped = m["payload"].isNotNull()
 
     def pick(field: str) -> Column:

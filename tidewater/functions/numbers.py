@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 # A decimal literal: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.
-DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An integer literal: optional sign and digits only.
-INTEGER_LITERAL = r"^[+-]?[0-9]+$"
+INTEGER_LITERAL = r"^[+-]?[0-9]+\z"
 # A zoneless timestamp with 0 to 6 fraction digits.
-TIMESTAMP_LITERAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TIMESTAMP_LITERAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -134,11 +134,17 @@ def _line(slope_col: Column, intercept_col: Column, x: Column) -> Column:
 
 
 def moments(x: str = FEATURE, y: str = LABEL) -> list[Column]:
-    """Aggregates of a least-squares fit: n, means and centred sums of squares and products."""
+    """Aggregates of a least-squares fit: n, means, extremes and centred sums of squares and products."""
     n = F.count(F.lit(1))
     return [n.alias("n"), F.avg(x).alias("mean_x"), F.avg(y).alias("mean_y"),
-            (F.var_pop(x) * n).alias("sxx"), (F.covar_pop(x, y) * n).alias("sxy"),
-            (F.var_pop(y) * n).alias("syy")]
+            F.min(x).alias("min_x"), F.max(x).alias("max_x"), F.min(y).alias("min_y"), F.max(y).alias("max_y"),
+            _spread(x, F.var_pop(x) * n).alias("sxx"), (F.covar_pop(x, y) * n).alias("sxy"),
+            _spread(y, F.var_pop(y) * n).alias("syy")]
+
+
+def _spread(column: str, squares: Column) -> Column:
+    """``squares``, but exactly 0 for a constant column, where merged partial sums leave a rounding residue."""
+    return F.when(F.min(column) == F.max(column), F.lit(0.0)).otherwise(squares)
 
 
 def line_from_moments() -> list[Column]:
@@ -166,7 +172,7 @@ def error_metrics(scored: DataFrame, y: str = LABEL, prediction: str = "predicti
     resid = F.col(y) - F.col(prediction)
     n = F.count(F.lit(1))
     sse = F.sum(resid * resid)
-    sst = F.var_pop(y) * n
+    sst = _spread(y, F.var_pop(y) * n)
     r2 = (F.when(sst > 0, 1 - sse / sst)
           .when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
     mse = F.avg(resid * resid)
@@ -336,9 +342,13 @@ def merge_moments(parts: DataFrame, group: str) -> DataFrame:
     dx, dy = F.col("mean_x") - F.col("_gx"), F.col("mean_y") - F.col("_gy")
     return with_means.groupBy(group).agg(
         F.sum("n").alias("n"), F.first("_gx").alias("mean_x"), F.first("_gy").alias("mean_y"),
-        F.sum(F.col("sxx") + F.col("n") * dx * dx).alias("sxx"),
+        F.min("min_x").alias("min_x"), F.max("max_x").alias("max_x"),
+        F.min("min_y").alias("min_y"), F.max("max_y").alias("max_y"),
+        F.when(F.min("min_x") == F.max("max_x"), 0.0).otherwise(
+            F.sum(F.col("sxx") + F.col("n") * dx * dx)).alias("sxx"),
         F.sum(F.col("sxy") + F.col("n") * dx * dy).alias("sxy"),
-        F.sum(F.col("syy") + F.col("n") * dy * dy).alias("syy"))
+        F.when(F.min("min_y") == F.max("max_y"), 0.0).otherwise(
+            F.sum(F.col("syy") + F.col("n") * dy * dy)).alias("syy"))
 
 
 def lines_from_moments(stats: DataFrame, group: str, min_rows: int = 10) -> DataFrame:
@@ -361,8 +371,9 @@ def _merge(a: dict, b: dict) -> dict:
     n = a["n"] + b["n"]
     dx, dy = b["mean_x"] - a["mean_x"], b["mean_y"] - a["mean_y"]
     w = a["n"] * b["n"] / n
-    return {"n": n, "mean_x": a["mean_x"] + dx * b["n"] / n, "mean_y": a["mean_y"] + dy * b["n"] / n,
-            "sxx": a["sxx"] + b["sxx"] + dx * dx * w, "sxy": a["sxy"] + b["sxy"] + dx * dy * w,
+    ends = {"min_x": min(a["min_x"], b["min_x"]), "max_x": max(a["max_x"], b["max_x"])}
+    return {**ends, "n": n, "mean_x": a["mean_x"] + dx * b["n"] / n, "mean_y": a["mean_y"] + dy * b["n"] / n,
+            "sxx": a["sxx"] + b["sxx"] + dx * dx * w if ends["min_x"] < ends["max_x"] else 0.0, "sxy": a["sxy"] + b["sxy"] + dx * dy * w,
             "syy": a["syy"] + b["syy"] + dy * dy * w}
 
 
@@ -380,7 +391,8 @@ def cross_validate(spark: SparkSession, rows: DataFrame, fold_col: str = "fold")
         train = {"n": 0}
         for other, m in per_fold.items():
             if other != fold:
-                train = _merge(train, {k: (m[k] or 0.0) for k in ("n", "mean_x", "mean_y", "sxx", "sxy", "syy")})
+                train = _merge(train, {k: (m[k] or 0.0) for k in (
+                    "n", "mean_x", "mean_y", "min_x", "max_x", "sxx", "sxy", "syy")})
         if train["n"] == 0:
             continue
         slope = train["sxy"] / train["sxx"] if train["sxx"] > 0 else 0.0

@@ -38,7 +38,7 @@ GATES = ("gate_silver_orders",)
 
 def bronze_to_silver(spark: SparkSession, bronze_csv: str, silver: str, fmt: str = "parquet") -> int:
     """Read the bronze CSV export (all text), drop incomplete rows, replace silver; returns silver rows."""
-    clean = drop_incomplete_rows(csvfiles.read_csv(spark, bronze_csv))
+    clean = drop_incomplete_rows(csvfiles.read_csv(spark, bronze_csv, multi_line=False))
     lake.write_table(clean, silver, fmt)
     return lake.read_table(spark, silver, fmt).count()
 

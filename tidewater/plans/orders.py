@@ -127,13 +127,21 @@ def rule_targets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
             "shop_products": read_table(spark, data_dir, "shop_products")}
 
 
-def validate_silver_orders(spark: SparkSession, data_dir: str, suite: str = "default") -> DataFrame:
-    """Every rule of the default suite over the whole silver table, one row per rule."""
+def suite_results(spark: SparkSession, data_dir: str, suite: str = "default") -> DataFrame:
+    """Every rule of a stored suite over the whole silver table, one row per rule."""
     results = quality.evaluate_rules(spark, _rules(spark, data_dir, suite),
                                      {"silver_orders": silver(spark, data_dir)})
     return results.select("rule_order", "rule", "column", "success", "observed", "unexpected_count")
 
 
+def validate_silver_orders(spark: SparkSession, data_dir: str, suite: str = "default") -> DataFrame:
+    """Every rule of the default suite over the whole silver table, one row per rule; prints whether all succeed."""
+    results = suite_results(spark, data_dir, suite)
+    rows = results.collect()  # one per rule
+    print(f"suite {suite}: {'passed' if all(r['success'] for r in rows) else 'failed'}")
+    return spark.createDataFrame(rows, results.schema)
+
+
 # The default suite of the silver order checks, as an expectation-suite document.
 DEFAULT_SUITE_JSON = """{"expectation_suite_name": "default", "expectations": [
   {"expectation_type": "expect_table_row_count_to_be_between", "kwargs": {"min_value": 1}},

@@ -69,8 +69,7 @@ def stream_messages(spark: SparkSession, source: ChangeSource, topics: Sequence[
             reader = reader.option("pathGlobFilter", source.file_glob)
         if source.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
-        df = _filter_topics(reader.load(source.folder), topics, pattern)
-        return df.repartition(source.min_partitions) if source.min_partitions else df
+        return _filter_topics(reader.load(source.folder), topics, pattern)
     reader = spark.readStream.format("kafka").options(**_kafka_options(source))
     reader = _subscribe(reader, topics, pattern).option("startingOffsets", "earliest")
     return _filter_topics(reader.load(), topics, pattern)

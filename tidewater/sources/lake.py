@@ -39,9 +39,10 @@ def group_by(spark: SparkSession, path: str, keys: Sequence[str], aggs, fmt: str
     return read_table(spark, path, fmt).groupBy(*keys).agg(*aggs)
 
 
-def _is_data_path(path_col):
-    # Skip log and hidden folders (names starting with '_' or '.'), as table readers do.
-    return ~path_col.rlike(r"/[_.][^/]*/") & ~F.element_at(F.split(path_col, "/"), -1).rlike(r"^[_.]")
+def _is_data_path(path_col, table_path: str):
+    # Skip log and hidden files and folders below the table's own (names starting with '_' or '.'), as table readers do.
+    folder = "/" + table_path.split(":", 1)[-1].strip("/").split("/")[-1] + "/"
+    return ~F.substring_index(path_col, folder, -1).rlike(r"(^|/)[_.]")
 
 
 def file_inventory(spark: SparkSession, path: str) -> DataFrame:
@@ -57,7 +58,7 @@ def file_inventory(spark: SparkSession, path: str) -> DataFrame:
                    .option("recursiveFileLookup", "true").load(path).select("path", "length"))
     except AnalysisException as exc:
         raise FileNotFoundError(f"no lake table at {path}") from exc
-    files = listing.where(_is_data_path(F.col("path"))).select(
+    files = listing.where(_is_data_path(F.col("path"), path)).select(
         F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("length").alias("bytes"))
     if files.limit(1).count() == 0:
         raise FileNotFoundError(f"no data files under {path}")
