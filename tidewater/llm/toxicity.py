@@ -132,10 +132,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, id_
         ~is_held_out(F.col("doc_id")))
     total = texts.select("doc_id").count()
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / F.lit(1e6)
-    rows = texts.join(marked.where("toxic = 1"), "doc_id", "left").select(
-        "text", (F.col("toxic").isNotNull() & (place < sample / 2 / max(toxic or 0, 1))).alias("sure"),
-        (place < sample / 2 / max(total, 1)).alias("drawn")).where("sure or drawn").mapInArrow(
-        _hashed, "sure boolean, drawn boolean, codes binary").toArrow()
+    # At most about half the sample, so the texts stay where they are.
+    confirmed = F.broadcast(marked.where("toxic = 1").where(place < sample / 2 / max(toxic or 0, 1)))
+    rows = texts.join(confirmed, "doc_id", "left").select(
+        "text", F.col("toxic").isNotNull().alias("sure"), (place < sample / 2 / max(total, 1)).alias("drawn")).where(
+        "sure or drawn").mapInArrow(_hashed, "sure boolean, drawn boolean, codes binary").toArrow()
     codes = [np.frombuffer(c, dtype=np.int32) for c in rows["codes"].to_pylist()]
     return train_nnpu([c for c, sure in zip(codes, rows["sure"].to_pylist(), strict=True) if sure],
                       [c for c, drawn in zip(codes, rows["drawn"].to_pylist(), strict=True) if drawn], prior)
