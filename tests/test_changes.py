@@ -235,9 +235,16 @@ def test_diff_tables_applied_to_old_gives_new(spark, old, new):
 
 
 def test_route_events(spark):
-    events = spark.createDataFrame([("orders", 1), ("customers", 2), ("secrets", 3)], "table STRING, id INT")
-    routed = cdc.route_events(events, tables=["orders", "customers"]).collect()
-    assert sorted(r["topic"] for r in routed) == ["debezium.public.customers", "debezium.public.orders"]
+    events = spark.createDataFrame([(s, t) for s in ("public", "backup") for t in ("orders", "customers")],
+                                   "schema STRING, table STRING")
+
+    def topics(*lists):
+        return sorted(r["topic"] for r in cdc.route_events(events, *lists).collect())
+
+    assert topics(["public"], ["public.orders", "backup.orders"]) == ["debezium.public.orders"]
+    assert topics([], ["backup.orders"]) == ["debezium.backup.orders"]
+    assert len(topics()) == 4
+
 
 
 def test_op_counts_read_the_op_of_ill_typed_envelopes(spark):

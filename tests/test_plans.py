@@ -41,3 +41,24 @@ def test_reports_pre_aggregate_before_joining(spark, sf_small):
     plan = _plan(df)
     join = plan.find("Join")
     assert join >= 0 and plan.find("partial_sum", join) > 0
+
+
+def test_split_is_one_narrow_pass(spark, sf_small):
+    plan = _plan(orders.split_training_orders(spark, sf_small))
+    assert "Join" not in plan and "Exchange" not in plan
+    assert plan.count("bronze_orders.parquet") == 1
+
+
+def test_snapshots_are_not_shuffled_by_date(spark, sf_small):
+    for job in (changes.diff_customer_snapshots, changes.customer_snapshot_versions):
+        df = job(spark, sf_small)
+        df.collect()
+        assert "BroadcastHashJoin [snapshot_date" in _plan(df)
+
+
+def test_distinct_keys_shuffle_one_sketch_per_topic(spark, sf_small):
+    df = changes.approx_distinct_keys_per_topic(spark, sf_small)
+    df.collect()
+    for line in _plan(df).splitlines():
+        if "partial_hll_sketch_agg" in line:
+            assert "lsn" not in line.split("functions=")[0]

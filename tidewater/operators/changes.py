@@ -149,19 +149,21 @@ def distinct_events(events: DataFrame) -> DataFrame:
         F.min(F.struct("op", "after", "commit_ms")).alias("_e")).select("entity_id", "lsn", "_e.*")
 
 
-def version_history(events: DataFrame, table: str, columns: Sequence[str], ranges: int = 1024) -> DataFrame:
+def version_history(events: DataFrame, table: str, columns: Sequence[str],
+                    events_per_range: int = 500_000) -> DataFrame:
     """One row per version: each event with an image starts one, valid until the entity's next event.
 
     valid_from and valid_to are commit times (source.ts_ms) as timestamps.
-    The next event is found per (entity, lsn range), so one entity with a
-    huge history is spread over many tasks.
+    The next event is found per (entity, lsn range), with as many ranges as
+    keep ``events_per_range`` events in each, so one entity with a huge
+    history is spread over more tasks the longer it gets.
     """
     spec = TABLES[table]
     # Materialised once in the shared checkpoint folder: the range bounds, the
     # window and the boundary table all read it without parsing messages again.
     distinct = distinct_events(events).withColumn("valid_from", F.timestamp_millis("commit_ms")) \
         .checkpoint(eager=True)
-    ranged = quantile_ranges(distinct, "lsn", "_range", ranges)
+    ranged = quantile_ranges(distinct, "lsn", "_range", -(-distinct.count() // events_per_range))
     with_next = next_in_key(ranged, ["entity_id"], "lsn", "valid_from", "valid_to", "_range")
     versions = with_next.where(F.col("op") != "d").select(
         "entity_id", "lsn", "valid_from", "valid_to",
@@ -293,10 +295,15 @@ def most_changed(events: DataFrame, k: int = 10, salts: int = 64) -> DataFrame:
 
 
 def distinct_keys(events: DataFrame, lg_k: int = 12) -> DataFrame:
-    """Per topic: exact distinct changes (lsn) and a HyperLogLog estimate of distinct ids."""
-    return events.groupBy("topic").agg(
-        F.countDistinct("lsn").alias("events"),
+    """Per topic: exact distinct changes (lsn) and a HyperLogLog estimate of distinct ids.
+
+    Two groupings joined by topic: in a single one, the distinct count would
+    make every change carry a sketch of its own through the shuffle.
+    """
+    exact = events.groupBy("topic").agg(F.countDistinct("lsn").alias("events"))
+    estimated = events.groupBy("topic").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("entity_id", lg_k)).alias("entities"))
+    return exact.join(estimated, on="topic")
 
 
 # ---- producing events -------------------------------------------------------------------
@@ -312,6 +319,20 @@ def _distinct_snapshots(snapshots: DataFrame, key: str, values: Sequence[str]) -
     return snapshots.select("snapshot_date", key, *values).dropDuplicates(["snapshot_date", key, *values])
 
 
+def _snapshot_dates(snapshots: DataFrame, most: int = 100_000) -> DataFrame:
+    """Every snapshot date with its number and its neighbours.
+
+    There is one row per day of exports, so the table is sent to all tasks
+    and snapshots aren't shuffled by date. Should there be more than ``most``
+    days, Spark chooses the join.
+    """
+    order = Window.orderBy("snapshot_date")
+    dates = snapshots.select("snapshot_date").distinct().select(
+        "snapshot_date", F.row_number().over(order).alias("_i"), F.lag("snapshot_date").over(order).alias("_prev"),
+        F.lead("snapshot_date").over(order).alias("_next"))
+    return F.broadcast(dates) if dates.limit(most + 1).count() <= most else dates
+
+
 def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
@@ -351,12 +372,7 @@ def snapshot_diff(snapshots: DataFrame, key: str = "customer_id",
     """
     values = list(values)
     rows = _distinct_snapshots(snapshots, key, values)
-    # One row per snapshot date (a daily export: a few hundred rows a year), so
-    # ordering the dates in one window is bounded.
-    dates = rows.select("snapshot_date").distinct()
-    dates = dates.withColumn("_next", F.lead("snapshot_date").over(Window.orderBy("snapshot_date"))) \
-        .withColumn("_prev", F.lag("snapshot_date").over(Window.orderBy("snapshot_date")))
-    tagged = rows.join(dates, on="snapshot_date")
+    tagged = rows.join(_snapshot_dates(snapshots), on="snapshot_date")
     old = tagged.where(F.col("_next").isNotNull()).select(
         F.col("_next").alias("snapshot_date"), key, *[F.col(v).alias(f"before_{v}") for v in values],
         F.lit(True).alias("_in_old"))
@@ -366,12 +382,20 @@ def snapshot_diff(snapshots: DataFrame, key: str = "customer_id",
     return _diff_ops(pairs, ["snapshot_date", key], values)
 
 
-def route_events(events: DataFrame, table_col: str = "table", tables: Sequence[str] | None = None,
-                 prefix: str = "debezium", schema: str = "public") -> DataFrame:
-    """Keep events of the listed tables and name their topic ``<prefix>.<schema>.<table>``."""
-    if tables is not None:
-        events = events.where(F.col(table_col).isin(list(tables)))
-    return events.withColumn("topic", F.concat_ws(".", F.lit(prefix), F.lit(schema), F.col(table_col)))
+def route_events(events: DataFrame, schemas: Sequence[str] = (), tables: Sequence[str] = (),
+                 prefix: str = "debezium") -> DataFrame:
+    """Keep events of captured tables and name their topic ``<prefix>.<schema>.<table>``.
+
+    Events carry ``schema`` and ``table``. A table is captured if ``schemas``
+    lists its schema and ``tables`` its qualified name, both as exact text; an
+    empty list admits all.
+    """
+    name = F.concat_ws(".", "schema", "table")
+    if schemas:
+        events = events.where(F.col("schema").isin(list(schemas)))
+    if tables:
+        events = events.where(name.isin(list(tables)))
+    return events.withColumn("topic", F.concat_ws(".", F.lit(prefix), name))
 
 
 def _row_json_struct(prefix: str, key: str, values: Sequence[str], types: dict[str, str]) -> Column:
@@ -422,10 +446,8 @@ def snapshot_versions(snapshots: DataFrame, key: str = "customer_id",
     """
     values = list(values)
     rows = _distinct_snapshots(snapshots, key, values)
-    # One row per snapshot date, so numbering the dates in one window is bounded.
-    dates = rows.select("snapshot_date").distinct().withColumn(
-        "_i", F.row_number().over(Window.orderBy("snapshot_date")))
-    indexed = rows.join(dates, on="snapshot_date")
+    dates = _snapshot_dates(snapshots)
+    indexed = rows.join(dates.select("snapshot_date", "_i"), on="snapshot_date")
     w = Window.partitionBy(key).orderBy("_i")
     prev_same = F.lit(True)
     for v in values:

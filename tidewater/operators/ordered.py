@@ -17,16 +17,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def quantile_ranges(df: DataFrame, order: str, out: str, ranges: int = 1024,
-                    relative_error: float = 1e-4) -> DataFrame:
+def quantile_ranges(df: DataFrame, order: str, out: str, ranges: int) -> DataFrame:
     """Add ``out``: the index of ``order``'s range among about ``ranges`` equal-count ranges.
 
     Range bounds come from one approximate-quantile pass (a small list of
     numbers); assignment is a binary search per row. Ranges are monotone in
     ``order``.
     """
+    if ranges <= 1:
+        return df.withColumn(out, F.lit(0))
     probs = [i / ranges for i in range(1, ranges)]
-    bounds = df.select(F.col(order).cast("double").alias("_o")).approxQuantile("_o", probs, relative_error)
+    bounds = df.select(F.col(order).cast("double").alias("_o")).approxQuantile("_o", probs, 0.25 / ranges)
     splits = [float("-inf")] + sorted({b for b in bounds}) + [float("inf")]
     with_o = df.withColumn("_o", F.col(order).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_o", outputCol="_o_range", handleInvalid="keep").transform(with_o)

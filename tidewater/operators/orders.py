@@ -92,12 +92,12 @@ def dangling_references(typed: DataFrame, customers: DataFrame, products: DataFr
     """Typed order rows whose customer or product is not in the master tables.
 
     The missing ids are found from the distinct ids of the orders (an
-    anti-join of two key sets), and only that usually tiny set is joined back
-    to the order lines, so the lines are not shuffled against the masters.
+    anti-join of two key sets) and checkpointed, so that Spark knows the size
+    of that usually tiny set when it plans the join with the order lines.
     """
     def missing(key: str, master: DataFrame, flag: str) -> DataFrame:
         return (typed.select(key).distinct().join(master.select(key), on=key, how="left_anti")
-                .withColumn(flag, F.lit(True)))
+                .withColumn(flag, F.lit(True)).checkpoint())
 
     flagged = (typed.select("order_id", "customer_id", "product_id")
                .join(missing("customer_id", customers, "_mc"), on="customer_id", how="left")

@@ -3,9 +3,9 @@
 The model is ordinary least squares of ``total_price`` on ``quantity`` with
 an intercept. Everything runs distributed:
 
-- the train/test split is exact and repeatable without a global sort: rows
-  are bucketed by a prefix of their split hash, bucket counts locate the cut,
-  and only the one bucket holding the cut is ordered;
+- the train/test split is exact and repeatable without a global sort: counts
+  per range of the split hash locate the last test row, and one narrow pass
+  compares every row with it;
 - the closed-form line comes from one aggregate (population covariance and
   variance, which Spark merges stably across partitions);
 - metrics are one aggregate over the scored rows;
@@ -46,8 +46,6 @@ MIN_TRAINING_ROWS = 10
 # Hex digits of the split hash used as the bucket of the cut search
 # (16**4 = 65536 buckets: the bucket table stays small at any scale).
 _BUCKET_HEX = 4
-# Copies of one repeated row expanded per task when a repeated row straddles the cut.
-_COPIES_PER_CHUNK = 1_000_000
 
 
 class TrainingError(ValueError):
@@ -79,54 +77,51 @@ def split_train_test(usable: DataFrame, test_fraction: float = 0.2, seed: int =
     """Add ``is_test``: the first ``ceil(test_fraction * n)`` rows ordered by
     ``(md5("<seed>:<key>"), key, quantity, total_price)`` are the test set.
 
-    Exact and independent of partitioning. Runs one small job to locate the
-    cut; the returned frame is lazy.
+    Exact and independent of partitioning. Small jobs find the last test row
+    first; the returned frame is lazy and compares every row with it in one
+    pass, without a shuffle or a join.
     """
-    h = split_hash(F.col(key), seed)
-    rows = usable.withColumn("_h", h).withColumn(
-        "_b", F.conv(F.substring("_h", 1, _BUCKET_HEX), 16, 10).cast("int"))
-    order_cols = ["_h", key, FEATURE, LABEL]
-
-    # Bucket counts (at most 16**_BUCKET_HEX rows) and the bucket holding the cut.
-    counts = rows.groupBy("_b").agg(F.count(F.lit(1)).alias("_c")).cache()
-    running = counts.withColumn(
-        "_cum", F.sum("_c").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)))
-    total = counts.agg(F.sum("_c").alias("n")).first()["n"] or 0
-    share = Fraction(str(test_fraction))
-    target = -(-total * share.numerator // share.denominator)
-    if target <= 0:
-        counts.unpersist()
-        return rows.select(key, FEATURE, LABEL, F.lit(False).alias("is_test"))
-    cut = running.where(F.col("_cum") >= target).orderBy("_b").first()
-    counts.unpersist()
-    cut_bucket, need = cut["_b"], target - (cut["_cum"] - cut["_c"])
-
-    outside = rows.where(F.col("_b") != cut_bucket).select(
-        key, FEATURE, LABEL, (F.col("_b") < cut_bucket).alias("is_test"))
-
-    # Inside the cut bucket: distinct rows in split order, with how many copies go to test.
-    # One bucket holds about 1/65536 of the distinct rows, so ordering it in one window is bounded.
-    inside = rows.where(F.col("_b") == cut_bucket)
-    combos = inside.groupBy(*order_cols).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(F.lit(cut_bucket)).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    combos = combos.withColumn("_before", F.sum("_c").over(w) - F.col("_c")).withColumn(
-        "_take", F.least(F.greatest(F.lit(need) - F.col("_before"), F.lit(0)), F.col("_c")))
-    whole = combos.where((F.col("_take") == 0) | (F.col("_take") == F.col("_c")))
-    inside_whole = inside.join(whole.select(*order_cols, "_take"), on=order_cols, how="inner").select(
-        key, FEATURE, LABEL, (F.col("_take") > 0).alias("is_test"))
-
-    # At most one distinct row straddles the cut; its copies are interchangeable,
-    # so they are regenerated in chunks: the first _take copies are test rows.
-    straddle = combos.where((F.col("_take") > 0) & (F.col("_take") < F.col("_c")))
-    chunks = straddle.select(key, FEATURE, LABEL, "_take", "_c", F.explode(
-        F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_c") - 1) / _COPIES_PER_CHUNK).cast("bigint"))).alias("_k"))
-    copies = chunks.repartition("_k").select(
-        key, FEATURE, LABEL, "_take",
-        F.explode(F.sequence(F.col("_k") * _COPIES_PER_CHUNK,
-                             F.least((F.col("_k") + 1) * _COPIES_PER_CHUNK, F.col("_c")) - 1)).alias("_i"))
-    straddle_rows = copies.select(key, FEATURE, LABEL, (F.col("_i") < F.col("_take")).alias("is_test"))
-
-    return outside.unionByName(inside_whole).unionByName(straddle_rows)
+    columns = [key, FEATURE, LABEL]
+    rows = usable.select(*columns, split_hash(F.col(key), seed).alias("_h"))
+    cut = _last_test_row(rows, key, Fraction(str(test_fraction)))
+    if cut is None:
+        return usable.select(*columns, F.lit(False).alias("is_test"))
+    place = F.struct("_h", *columns)
+    last = F.struct(F.lit(cut["_h"]).alias("_h"), *[F.lit(cut[c]).alias(c) for c in columns])
+    if cut["taken"] == cut["copies"]:
+        return rows.select(*columns, (place <= last).alias("is_test"))
+    # Copies of one row lie on both sides of the cut. They can't be told apart,
+    # so they are written anew: as many test rows as are due, then the others.
+    copies = usable.sparkSession.range(cut["copies"]).select(
+        *[F.lit(cut[c]).alias(c) for c in columns], (F.col("id") < cut["taken"]).alias("is_test"))
+    return rows.where(place != last).select(*columns, (place < last).alias("is_test")).unionByName(copies)
+
+
+def _last_test_row(rows: DataFrame, key: str, share: Fraction) -> dict | None:
+    """The row at the cut, how many ``copies`` of it exist and how many are ``taken`` as test rows.
+
+    Found by narrowing: the range of hashes that holds the cut, then the key,
+    then the row. Each step counts groups before ordering them.
+    """
+    ranges = rows.groupBy(F.conv(F.substring("_h", 1, _BUCKET_HEX), 16, 10).cast("int").alias("_b")).agg(
+        F.count(F.lit(1)).alias("copies")).collect()  # 16**_BUCKET_HEX at most
+    need = -(-sum(r["copies"] for r in ranges) * share.numerator // share.denominator)
+    if need <= 0:
+        return None
+    for r in sorted(ranges, key=lambda r: r["_b"]):
+        if need <= r["copies"]:
+            break
+        need -= r["copies"]
+    inside = rows.where(F.substring("_h", 1, _BUCKET_HEX) == f"{r['_b']:0{_BUCKET_HEX}x}")
+    for level in (["_h", key], [FEATURE, LABEL]):
+        running = F.sum("copies").over(Window.orderBy(*level).rowsBetween(Window.unboundedPreceding, 0))
+        cut = (inside.groupBy(*level).agg(F.count(F.lit(1)).alias("copies")).withColumn("upto", running)
+               .where(F.col("upto") >= need).orderBy("upto").first())
+        need -= cut["upto"] - cut["copies"]
+        if level[0] == "_h":
+            name = {"_h": cut["_h"], key: cut[key]}
+            inside = inside.where((F.col("_h") == cut["_h"]) & (F.col(key) == cut[key]))
+    return {**name, **cut.asDict(), "taken": need}
 
 
 def _line(slope_col: Column, intercept_col: Column, x: Column) -> Column:

@@ -129,11 +129,17 @@ def current_customers_from_changes(spark: SparkSession, data_dir: str, path: str
 
 
 def upsert_customer_changes(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The customer table with the change log merged in (upserts applied, deletes removed)."""
-    merged = cdc.upsert(read_table(spark, data_dir, "shop_customers"), events(spark, data_dir, "customers"),
-                        "customers")
+    """The customer table with the change log merged in (upserts applied, deletes removed).
+
+    Merges into the table at ``path``, which starts as the loaded customer
+    table. The merged rows are written in full beside it before they replace
+    it, so a failure can't lose the table.
+    """
     path = path or work_path(spark, "customers_merged")
-    lake.write_table(merged, path)
+    target = lake.read_table(spark, path) if lake.exists(spark, path) else read_table(spark, data_dir, "shop_customers")
+    staged = work_path(spark, "customers_staged")
+    lake.write_table(cdc.upsert(target, events(spark, data_dir, "customers"), "customers"), staged)
+    lake.write_table(lake.read_table(spark, staged), path)
     return lake.read_table(spark, path)
 
 

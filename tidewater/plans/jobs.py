@@ -7,6 +7,7 @@
     python -m tidewater.plans.jobs train --silver PATH --workspace PATH
     python -m tidewater.plans.jobs land-changes (--bootstrap SERVERS | --folder DIR [--glob PATTERN])
                                                  --lake PATH --checkpoint PATH [--every "1 minute"]
+    python -m tidewater.plans.jobs tap-changes (--bootstrap SERVERS | --folder DIR [--glob PATTERN])
 
 ``run`` executes any named job over the stored tables of ``--data-dir`` and
 prints or writes its result. The other commands are the end-to-end jobs on
@@ -14,7 +15,7 @@ real inputs: clean a bronze CSV export into the silver lake table, gate and
 validate silver (exit status 1 when a check fails), and train, store and
 record the order-total model from silver, and land every change topic into
 its own image table (until the available input is processed, or
-continuously with ``--every``).
+continuously with ``--every``). ``tap-changes`` prints every change message.
 """
 
 from __future__ import annotations
@@ -45,11 +46,9 @@ def bronze_to_silver(spark: SparkSession, bronze_csv: str, silver: str, fmt: str
 
 def validate_silver(spark: SparkSession, silver: str, key: str | None = None, suite_json: str | None = None,
                     fmt: str = "parquet") -> bool:
-    """Gate the whole silver table (raises on the first failed check), then run the suite and print it."""
+    """Run and print the whole suite, then gate the silver table (raises on the first failed check)."""
     table = lake.read_table(spark, silver, fmt)
-    result = quality.gate(table, key)
-    result.show(truncate=False)
-    quality.enforce_gate(result)
+    verdict = True
     if suite_json:
         with open(suite_json) as fh:
             rules = quality.rules_from_suite_json(fh.read(), "silver_orders")
@@ -57,8 +56,10 @@ def validate_silver(spark: SparkSession, silver: str, key: str | None = None, su
         results.show(truncate=False)
         verdict = quality.suite_verdict(results)
         print(f"suite {'passed' if verdict else 'failed'}")
-        return verdict
-    return True
+    result = quality.gate(table, key)
+    result.show(truncate=False)
+    quality.enforce_gate(result)
+    return verdict
 
 
 def train(spark: SparkSession, silver: str, workspace: str, fmt: str = "parquet") -> dict:
@@ -91,9 +92,12 @@ def main(argv: list[str] | None = None) -> int:
     val.add_argument("--suite")
     val.add_argument("--format", default="parquet")
     lc = sub.add_parser("land-changes")
-    lc.add_argument("--bootstrap")
-    lc.add_argument("--folder")
-    lc.add_argument("--glob", help="file name pattern of the records inside --folder")
+    tap = sub.add_parser("tap-changes")
+    for command in (lc, tap):
+        command.add_argument("--bootstrap")
+        command.add_argument("--folder")
+        command.add_argument("--glob", help="file name pattern of the records inside --folder")
+    lc.add_argument("--format", default="parquet")
     lc.add_argument("--lake", required=True)
     lc.add_argument("--checkpoint", required=True)
     lc.add_argument("--every")
@@ -133,11 +137,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "train":
         print(train(spark, args.silver, args.workspace, args.format))
         return 0
-    if args.command == "land-changes":
+    if args.command in ("land-changes", "tap-changes"):
         source = (ChangeSource(kafka_options={"kafka.bootstrap.servers": args.bootstrap}) if args.bootstrap
                   else ChangeSource(folder=args.folder, file_glob=args.glob))
+        if args.command == "tap-changes":
+            streaming.wait_all([streaming.raw_tap(spark, source)])
+            return 0
         trigger = {"processingTime": args.every} if args.every else None
-        query = streaming.land_tables(spark, source, args.lake, args.checkpoint, trigger=trigger)
+        query = streaming.land_tables(spark, source, args.lake, args.checkpoint, trigger=trigger, fmt=args.format)
         streaming.wait_all([query])
         return 0
     return 2

@@ -28,6 +28,15 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Is there a lake table at ``path``?"""
+    try:
+        read_table(spark, path, fmt)
+    except AnalysisException:
+        return False
+    return True
+
+
 def filter_select(spark: SparkSession, path: str, predicate, columns: Sequence[str],
                   fmt: str = "parquet") -> DataFrame:
     """Ad-hoc filter and projection; both reach the scan (pushed filters, pruned read schema)."""
