@@ -135,7 +135,7 @@ def test_max_before_across_ranges(spark):
     rng = random.Random(9)
     rows = [("t", p, o, rng.randint(0, 1000)) for p in range(2) for o in range(60)]
     df = spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, v BIGINT")
-    got = {(r["partition"], r["offset"]): r["m"] for r in max_before(df, ["topic", "partition"], "offset", "v", "m", 7).collect()}
+    got = {(r["partition"], r["offset"]): r["m"] for r in max_before(df, ["topic", "partition"], "offset", "v", "m", F.floor(F.col("offset") / 7)).collect()}
     for p in range(2):
         seen = None
         for _, _, o, v in [r for r in rows if r[1] == p]:

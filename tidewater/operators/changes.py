@@ -256,7 +256,8 @@ def envelope_messages(messages: DataFrame) -> DataFrame:
 def late_messages(messages: DataFrame, threshold_ms: int = 600_000, range_width: int = 100_000) -> DataFrame:
     """Messages committed more than ``threshold_ms`` before one delivered earlier in their partition."""
     env = envelope_messages(messages)
-    seen = max_before(env, ["topic", "partition"], "offset", "commit_ms", "seen_ms", range_width)
+    seen = max_before(env, ["topic", "partition"], "offset", "commit_ms", "seen_ms",
+                      F.floor(F.col("offset") / range_width))
     return seen.where(F.col("seen_ms") - F.col("commit_ms") > threshold_ms).select(
         "topic", "partition", "offset", F.col("commit_ms"), "seen_ms",
         (F.col("seen_ms") - F.col("commit_ms")).alias("lateness_ms"))
@@ -315,6 +316,18 @@ def snapshot_events(rows: DataFrame, table: str) -> DataFrame:
                        *[F.col(c).alias(f"after_{c}") for c in TABLES[table]["columns"]])
 
 
+def rows_as_json(rows: DataFrame) -> DataFrame:
+    """Every row as a JSON object ``after``: nulls written out, NaN and infinities as null, times as text."""
+    def plain(name: str, kind: str) -> Column:
+        value = F.col(name)
+        if kind in ("double", "float"):
+            value = F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
+        return value.alias(name)
+
+    return rows.select(F.to_json(F.struct(*[plain(*c) for c in rows.dtypes]), {
+        "ignoreNullFields": "false", "timestampFormat": TIMESTAMP_TEXT, "timestampNTZFormat": TIMESTAMP_TEXT}).alias("after"))
+
+
 def _distinct_snapshots(snapshots: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     return snapshots.select("snapshot_date", key, *values).dropDuplicates(["snapshot_date", key, *values])
 

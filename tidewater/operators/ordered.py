@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -57,16 +57,16 @@ def next_in_key(df: DataFrame, keys: Sequence[str], order: str, value: str, out:
 
 
 def max_before(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
-               range_width: int = 100_000) -> DataFrame:
+               ranges: Column) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over earlier rows of the same key by ``order``.
 
-    ``order`` is an integer position (an offset). Ranges are ``range_width``
-    positions wide, so a window never holds more rows than that; the
-    maximum of all earlier ranges comes from a per-(key, range) table.
+    ``order`` is an integer position (such as an offset) and ``ranges`` numbers
+    ranges of it that are small enough for a window; the maximum of all
+    earlier ranges comes from a per-(key, range) table.
     """
     keys = list(keys)
-    ranged = df.withColumn("_r", F.floor(F.col(order) / range_width).cast("bigint"))
-    w = Window.partitionBy(*keys, "_r").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = df.withColumn("_r", ranges)
+    w = Window.partitionBy(*keys, "_r").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
     inner = ranged.withColumn("_in", F.max(value).over(w))
     # From the windowed rows (already partitioned by key and range), so the input is evaluated once.
     per_range = inner.groupBy(*keys, "_r").agg(F.max(value).alias("_rmax"))

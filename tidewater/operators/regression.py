@@ -266,10 +266,15 @@ REGISTRY_SCHEMA = "name STRING, version BIGINT, model_path STRING, run_id STRING
 
 def register_model(spark: SparkSession, registry_path: str, name: str, model_path: str,
                    run_id: str) -> int | None:
-    """Record ``model_path`` as the next version of ``name`` in a registry table.
+    """Record ``model_path`` as the next version of ``name`` (see :func:`register_models`)."""
+    return register_models(spark, registry_path, name, [(model_path, run_id)])
 
-    Returns the version, or None when registration fails for any reason, in
-    which case the stored model remains usable by its path.
+
+def register_models(spark: SparkSession, registry_path: str, name: str, models: Sequence[tuple[str, str]]) -> int | None:
+    """Record stored models (path, run id) as the next versions of ``name`` in a registry table.
+
+    Returns the last version, or None when registration fails for any reason,
+    in which case the stored models remain usable by their paths.
     """
     try:
         try:
@@ -277,10 +282,10 @@ def register_model(spark: SparkSession, registry_path: str, name: str, model_pat
                       .agg(F.max("version")).first()[0] or 0)
         except Exception:
             latest = 0
-        version = int(latest) + 1
-        row = spark.createDataFrame([(name, version, model_path, run_id)],
-                                    "name STRING, version BIGINT, model_path STRING, run_id STRING")
-        row.withColumn("registered_at", F.current_timestamp()).write.mode("append").parquet(registry_path)
+        version = int(latest) + len(models)
+        rows = spark.createDataFrame([(name, int(latest) + i, *model) for i, model in enumerate(models, start=1)],
+                                     "name STRING, version BIGINT, model_path STRING, run_id STRING")
+        rows.coalesce(1).withColumn("registered_at", F.current_timestamp()).write.mode("append").parquet(registry_path)
         return version
     except Exception:
         return None
@@ -357,7 +362,7 @@ def lines_from_moments(stats: DataFrame, group: str, min_rows: int = 10) -> Data
     return stats.select(group, F.col("n").cast("bigint").alias("rows"), *line_from_moments(), r2.alias("r2"))
 
 
-def _merge(a: dict, b: dict) -> dict:
+def merged(a: dict, b: dict) -> dict:
     """Merge least-squares moments of two disjoint row sets."""
     if a["n"] == 0:
         return dict(b)
@@ -372,6 +377,19 @@ def _merge(a: dict, b: dict) -> dict:
             "syy": a["syy"] + b["syy"] + dy * dy * w}
 
 
+def line_of(m: dict) -> tuple[float, float]:
+    """(slope, intercept) of the least-squares line of rows with moments ``m``; a constant feature gives slope 0."""
+    slope = m["sxy"] / m["sxx"] if m["sxx"] > 0 else 0.0
+    return slope, m["mean_y"] - slope * m["mean_x"]
+
+
+def line_error(m: dict, line: tuple[float, float]) -> float:
+    """Root mean squared error of a line on rows with moments ``m``."""
+    slope, intercept = line
+    spread = (m["syy"] - 2 * slope * m["sxy"] + slope * slope * m["sxx"]) / m["n"]
+    return max(0.0, spread + (m["mean_y"] - slope * m["mean_x"] - intercept) ** 2) ** 0.5
+
+
 def cross_validate(spark: SparkSession, rows: DataFrame, fold_col: str = "fold") -> DataFrame:
     """Per fold: fit on the other folds, evaluate on this one.
 
@@ -386,12 +404,11 @@ def cross_validate(spark: SparkSession, rows: DataFrame, fold_col: str = "fold")
         train = {"n": 0}
         for other, m in per_fold.items():
             if other != fold:
-                train = _merge(train, {k: (m[k] or 0.0) for k in (
+                train = merged(train, {k: (m[k] or 0.0) for k in (
                     "n", "mean_x", "mean_y", "min_x", "max_x", "sxx", "sxy", "syy")})
         if train["n"] == 0:
             continue
-        slope = train["sxy"] / train["sxx"] if train["sxx"] > 0 else 0.0
-        lines.append((int(fold), int(train["n"]), float(slope), float(train["mean_y"] - slope * train["mean_x"])))
+        lines.append((int(fold), int(train["n"]), *line_of(train)))
     line_df = spark.createDataFrame(lines, f"{fold_col} INT, train_rows BIGINT, slope DOUBLE, intercept DOUBLE")
     scored = rows.join(F.broadcast(line_df), on=fold_col).withColumn(
         "prediction", F.col("slope") * F.col(FEATURE) + F.col("intercept"))

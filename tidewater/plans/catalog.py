@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import changes, landing, orders, streams
+from tidewater.plans import changes, landing, orders, shop, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -82,4 +82,14 @@ JOBS: dict[str, Job] = {
     "synth_orders": landing.synth_orders,
     "generate_and_load_shop": landing.generate_and_load_shop,
     "land_all_table_images": streams.land_all_table_images,
+    "unify_shop_orders": shop.unify_shop_orders,
+    "stream_daily_sales": shop.stream_daily_sales,
+    "orders_at_list_price": shop.orders_at_list_price,
+    "compact_change_topics": shop.compact_change_topics,
+    "erase_deleted_customers": shop.erase_deleted_customers,
+    "infer_image_schemas": shop.infer_image_schemas,
+    "snapshot_captured_tables": shop.snapshot_captured_tables,
+    "validation_trend": shop.validation_trend,
+    "model_error_by_month": shop.model_error_by_month,
+    "promote_order_model": shop.promote_order_model,
 }
