@@ -7,7 +7,6 @@ it, so a lost executor repeats one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.llm.decontaminate import without_leaks
 from tidewater.llm.jaccard import one_per_group
@@ -35,9 +34,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets replaced by a mark and ``n_chars`` brought up to date where text changed."""
-    changed = without_secrets(docs.withColumn("before", F.length("text")))
-    return changed.withColumn("n_chars", F.when(F.length("text") != F.col("before"), F.length("text").cast("long"))
-                              .otherwise(F.col("n_chars"))).drop("before")
+    return without_secrets(docs, length_column="n_chars")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

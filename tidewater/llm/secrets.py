@@ -112,11 +112,14 @@ def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return rows.select("doc", F.array_sort(F.concat("known", added)).alias("spans"))
 
 
-def without_secrets(docs: DataFrame, text_column: str = "text", mark: str = "[SECRET]") -> DataFrame:
+def without_secrets(docs: DataFrame, text_column: str = "text", mark: str = "[SECRET]",
+                    length_column: str | None = None) -> DataFrame:
     """The documents with every span of a secret replaced by ``mark``; all other text and columns stay.
 
-    Overlapping spans are replaced once. A null text stays null.
+    Overlapping spans are replaced once. A null text stays null. A
+    ``length_column`` gets the new length in characters where a text changed.
     """
+    length = F.when(F.size("spans") > 0, F.length("clean").cast("long"))
     text = F.col(f"doc.`{text_column}`")
 
     def step(state: Column, span: Column) -> Column:
@@ -129,4 +132,6 @@ def without_secrets(docs: DataFrame, text_column: str = "text", mark: str = "[SE
     clean = F.when(F.size("spans") == 0, text).otherwise(F.aggregate(
         "spans", start, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))))
     return find_secrets(docs, text_column).withColumn("clean", clean).select(
-        *[F.col("clean").alias(c) if c == text_column else F.col(f"doc.`{c}`") for c in docs.columns])
+        *[F.col("clean").alias(c) if c == text_column
+          else F.coalesce(length, F.col(f"doc.`{c}`")).alias(c) if c == length_column
+          else F.col(f"doc.`{c}`") for c in docs.columns])
