@@ -39,3 +39,27 @@ def test_land_changes(spark, sf_small, tmp_path):
     assert cli.main(["land-changes", "--folder", sf_small, "--glob", "change_log.parquet", "--lake", lake,
                      "--checkpoint", str(tmp_path / "ckpt")]) == 0
     assert sorted(os.listdir(lake)) == ["customers", "orders", "products"]
+
+
+def test_tap_reads_deletes_and_tombstones(spark, tmp_path):
+    # Made-up messages.
+    from tidewater.plans.jobs import main
+    from tidewater.sources.changes import ChangeSource
+    from tidewater.streaming import jobs
+    rows = [(b"k", b'{"op": "d"}', "debezium.public.orders", 0, 1), (b"k", None, "debezium.public.orders", 0, 2)]
+    spark.createDataFrame(rows, "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT").selectExpr(
+        "*", "current_timestamp() AS timestamp", "0 AS timestampType").coalesce(1).write.parquet(str(tmp_path / "log"))
+    assert main(["tap-changes", "--folder", str(tmp_path / "log")]) == 0
+    query = jobs.raw_tap(spark, ChangeSource(folder=str(tmp_path / "log")))
+    jobs.wait_all([query])
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2
+
+
+def test_suite_is_reported_before_the_gate_fails(spark, tmp_path, capsys):
+    from tidewater.plans import jobs, orders
+    silver, suite = str(tmp_path / "silver"), tmp_path / "suite.json"
+    spark.createDataFrame([("1",), ("1",)], "order_id STRING").write.parquet(silver)
+    suite.write_text(orders.DEFAULT_SUITE_JSON)
+    assert jobs.main(["validate-silver", "--silver", silver, "--suite", str(suite)]) == 1
+    printed = capsys.readouterr().out
+    assert "suite failed" in printed and "expect_column_values_to_be_unique" in printed
