@@ -1,6 +1,6 @@
 """Trained operators: held-out accuracy, recall against exact search, and odd rows."""
 
-import os
+import base64
 import random
 
 import numpy as np
@@ -108,11 +108,13 @@ def test_minimum_cut_matches_all_labellings():
         assert value(minimum_cut(gains, edges)) == pytest.approx(best)
 
 
-@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizer files")
-def test_sections_add_up_to_the_document(spark):
+def test_sections_add_up_to_the_document(spark, tmp_path):
     docs = spark.createDataFrame([(1, "First line\n\n\n  second été line\nend"), (2, None), (3, ""), (4, "x" * 5000), (4, "\n")],
                                  "doc_id BIGINT, text STRING")
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    # A small vocabulary: all bytes, and a few merges that reach across line ends.
+    tokens = [*(bytes([i]) for i in range(256)), b"\n\n", b"\n\n\n", b"li", b"xx", b"xxxx"]
+    file = str(tmp_path / "small.tiktoken")
+    (tmp_path / "small.tiktoken").write_text("\n".join(f"{base64.b64encode(t).decode()} {i}" for i, t in enumerate(tokens)))
     by_rule = [section_tokens(docs, file, rule).groupBy("doc_id").agg(
         F.sum("n_tokens").alias("tokens"), F.sum("n_chars").alias("chars"), F.count("*").alias("lines")).collect()
         for rule in ("first", "most")]
