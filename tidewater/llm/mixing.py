@@ -76,9 +76,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     earlier = F.coalesce(F.sum("rows").over(Window.partitionBy("source").orderBy("part").rowsBetween(
         Window.unboundedPreceding, -1)), F.lit(0))
     targets = source_targets(pieces.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, cap)
-    starts = pieces.withColumn("earlier", earlier).join(
+    # Stored, so that the size of this table is known when the join with the documents is planned.
+    starts = stored(pieces.withColumn("earlier", earlier).join(
         targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).select(
-        F.col("source").alias("name"), "part", "first", "earlier", "source_size", "target")
+        F.col("source").alias("name"), "part", "first", "earlier", "source_size", "target"), "mix-starts")
     # Offsets are multiples of 2**-20, so that whole expectations add up exactly.
     offset = F.pmod(F.xxhash64(F.coalesce("source", F.lit("")), F.lit(seed)), F.lit(2 ** 20)) / F.lit(2.0 ** 20)
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
