@@ -8,15 +8,16 @@ What survives ties the classes into candidate groups. Inside a group every
 pair is pruned the same way again and the rest is verified exactly.
 
 Large buckets and groups are cut into blocks, and tasks compare pairs of
-blocks. They return link counts and a spanning forest, never all pairs, so
-what is shuffled grows with the number of texts and not with their pairs.
-The number of comparisons still grows with the square of the number of
-*different* texts that are all alike, because each link is counted.
+blocks. They return link counts and a spanning forest, never all pairs. Copies
+of one text cost nothing more than the text. Among *different* texts that are
+all alike each link is counted, so comparisons there grow with the square of
+their number; and as each block meets every other, so do the rows sent to the
+tasks, divided by the size of a block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
@@ -31,7 +32,8 @@ from tidewater.llm.words import blocks, mixed, shingles, word_hashes
 VALUES = 96
 BAND = 4
 STEP = 16
-BLOCK = 256
+# Classes to a block: signatures alone are small, shingle sets aren't.
+SIGNATURE_BLOCK, SET_BLOCK = 2_048, 256
 
 
 def needed_matches(threshold: float, tolerance: float) -> dict[int, int]:
@@ -105,21 +107,26 @@ def _matrix(signatures: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(signatures.to_pylist()), dtype=np.uint32).reshape(-1, VALUES)
 
 
-def _block_pairs(df: DataFrame, key: str, members: Column) -> DataFrame:
+def _block_pairs(df: DataFrame, key: str, members: Column, block: int) -> DataFrame:
     """Each row once per pair of blocks that its own block is in; ``part`` names the pair.
 
     ``half`` tells the two blocks of a pair apart: it is -1 where a block
     meets itself, and there all rows are compared.
     """
-    count = F.ceil(members / BLOCK)
+    count = F.ceil(members / block)
     return df.withColumn("blocks", count).withColumn("own", F.pmod(F.xxhash64("node"), "blocks")).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumn(
         "part", F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other"))).withColumn(
         "half", F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own"))).drop("blocks", "own", "other")
 
 
-def _likely_pairs(table: pa.Table, need: dict[int, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row pairs of one part that pass the incremental comparison, in bounded portions."""
+def _likely_pairs(table: pa.Table, need: dict[int, int],
+                  wanted: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+                  ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row pairs of one part that pass the incremental comparison, in bounded portions.
+
+    ``wanted`` is asked before each portion which of its pairs to compare.
+    """
     part, half = table["part"].to_numpy(), table["half"].to_numpy()
     values = _matrix(table["signature"])
     for distance in range(1, len(part)):
@@ -128,6 +135,8 @@ def _likely_pairs(table: pa.Table, need: dict[int, int]) -> Iterator[tuple[np.nd
             return
         right = left + distance
         meet = (half[left] == -1) | (half[left] != half[right])
+        if wanted:
+            meet &= wanted(left, right)
         left, right = left[meet], right[meet]
         equal = np.zeros(len(left), dtype=np.int64)
         for done in range(0, VALUES, STEP):
@@ -152,16 +161,30 @@ def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         root = new
 
 
+def _joined_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``root`` after more rows were tied."""
+    return _roots(len(root), np.concatenate((left, np.arange(len(root)))), np.concatenate((right, root)))
+
+
+def _tied(table: pa.Table, need: dict[int, int]) -> np.ndarray:
+    """The smallest row that each row is tied to by pairs that survive pruning.
+
+    Rows that are tied already aren't compared again, so texts that are all
+    alike cost little here.
+    """
+    root = np.arange(table.num_rows)
+    for left, right in _likely_pairs(table, need, lambda a, b: root[a] != root[b]):
+        root = _joined_roots(root, left, right)
+    return root
+
+
 def _candidates(need: dict[int, int]):
     """Ties between classes of a bucket that survive pruning, as a spanning forest."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in batches_of(batches, "part"):
-            pairs = list(_likely_pairs(table, need))
-            if pairs:
-                root = _roots(table.num_rows, *(np.concatenate(side) for side in zip(*pairs, strict=True)))
-                tied = np.flatnonzero(root != np.arange(len(root)))
-                node = table["node"].to_numpy()
-                yield pa.RecordBatch.from_arrays([pa.array(node[tied]), pa.array(node[root[tied]])], ["node", "other"])
+            root, node = _tied(table, need), table["node"].to_numpy()
+            tied = np.flatnonzero(root != np.arange(len(root)))
+            yield pa.RecordBatch.from_arrays([pa.array(node[tied]), pa.array(node[root[tied]])], ["node", "other"])
     return run
 
 
@@ -203,8 +226,7 @@ def _verified(need: dict[int, int], threshold: float):
                 np.add.at(alike, left, 1)
                 np.add.at(alike, right, 1)
                 if len(left):
-                    rows = np.arange(size)
-                    root = _roots(size, np.concatenate((left, rows)), np.concatenate((right, root)))
+                    root = _joined_roots(root, left, right)
             some = np.flatnonzero(alike)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(node[some]), pa.array(node[root[some]]), pa.array(links[some]), pa.array(alike[some])],
@@ -238,7 +260,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, words: int = 5, t
     crowded = bands.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = stored(bands.join(crowded, "bucket"), "bands")
     signatures = classes.select("node", "signature")
-    ties = _block_pairs(members, "bucket", F.col("members")).join(signatures, "node").repartition(
+    ties = _block_pairs(members, "bucket", F.col("members"), SIGNATURE_BLOCK).join(signatures, "node").repartition(
         "part").sortWithinPartitions("part").mapInArrow(_candidates(need), "node long, other long")
     groups = components(ties, "node", "other")
     sizes = groups.groupBy("root").agg(F.count("*").alias("members"))
@@ -247,7 +269,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, words: int = 5, t
         "node").agg(F.any_value("signature").alias("signature"), F.any_value("grams").alias("grams"))
     grouped = groups.join(sizes, "root").join(classes.select("node", "copies"), "node")
     links = stored(
-        _block_pairs(grouped, "root", F.col("members")).join(sets, "node").repartition("part").sortWithinPartitions(
+        _block_pairs(grouped, "root", F.col("members"), SET_BLOCK).join(sets, "node").repartition("part").sortWithinPartitions(
             "part").mapInArrow(_verified(need, threshold), "node long, other long, links long, alike long"), "links")
     counts = links.groupBy("node").agg(F.sum("links").alias("links"), F.sum("alike").alias("alike"))
     rooted = classes.select("node", "first_id", "copies").join(components(links, "node", "other"), "node", "left")
