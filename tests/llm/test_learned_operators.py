@@ -95,6 +95,26 @@ def test_main_text_of_named_parts(spark):
     assert content(parsed("plain"), PRIOR) in ([], ["plain"])
 
 
+STORY = """<h1>A title</h1></header><p>The first paragraph has a few sentences. This is one. So is this.</p>
+<p>The second paragraph is here as well, with a little more to say. It ends here.</p>"""
+MENU = '<nav><a href="/">Home</a></nav>'
+REPLIES = '<div id="comments"><h2>Replies</h2><article class="comment-body"><p>I liked it. Thank you.</p></article></div>'
+
+
+@pytest.mark.parametrize("html", [
+    f'<body class="single right-sidebar">{MENU}<article><header>{STORY}</article>{REPLIES}',
+    f'<body>{MENU}<div class="content-sidebar-wrap"><main><header class="entry-header">{STORY}</main>{REPLIES}</div>',
+    f'<body>{MENU}<div class="has-sidebar"><main><article><header class="header">{STORY}</article>{REPLIES}</main></div>',
+    f'<form id="page">{MENU}<div class="with-banner"><article class="post category-social"><header>{STORY}</article></div></form>{REPLIES}',
+    f'<div class="right-sidebar">{MENU}<div id="content"><div class="no-ads"><div class="entry"><header class="entry-header">{STORY}'
+    f'</div></div></div></div>{REPLIES}',
+    f'<div class="post">{MENU}<header class="post-header">{STORY}</div>{REPLIES}',
+])
+def test_main_text_inside_names_of_the_layout(html):
+    text = content(parsed(html), PRIOR)
+    assert [t[:10] for t in text] == ["A title", "The first ", "The second"]
+
+
 def test_minimum_cut_matches_all_labellings():
     rng = np.random.default_rng(3)
     for _ in range(60):

@@ -38,6 +38,8 @@ SIDE_WORDS = frozenset("nav navbar navigation menu header masthead footer sideba
                        "pager toolbar widget copyright".split())
 MAIN_WORDS = frozenset("article content post entry story main body text".split())
 WORD = re.compile(r"[a-z]+")
+# What an element calls itself: boilerplate, both that and content, content, or a header of what is around it.
+SIDE, MIXED, MAIN, HEADER = -1, 0, 1, 2
 FEATURES = 8
 # Log odds of a block under an element that names itself, and the smoothness of the two kinds of edges.
 NAMED, FOLLOWS, SIBLINGS = 12.0, 1.0, 0.5
@@ -45,25 +47,57 @@ NAMED, FOLLOWS, SIBLINGS = 12.0, 1.0, 0.5
 PRIOR = np.array([-1.0, 0.5, 0.0, -4.0, 1.0, 0.5, -0.5, 0.5])
 
 
+def own_name(tag: str, names: str, inside: bool) -> int | None:
+    """What an element calls itself by its tag and its class, id and role; None if it doesn't say.
+
+    ``inside`` an article or main element, a header is part of the article.
+    """
+    if tag in ("html", "body"):  # their names tell the layout of the whole page
+        return None
+    if tag in SIDE_TAGS:
+        return SIDE
+    words = set(WORD.findall(names))
+    side, main = words & SIDE_WORDS, words & MAIN_WORDS
+    if inside:
+        side -= {"header", "masthead"}
+    if tag == "main" or (tag == "article" and not side):
+        return MAIN
+    if tag == "article":  # topics such as "category-social" often stand beside a plain "post"
+        plain = any(part & MAIN_WORDS and not part & SIDE_WORDS for part in map(set, map(WORD.findall, names.split())))
+        return MAIN if plain else MIXED
+    if main:
+        return MIXED if side or (tag == "header" and not inside) else MAIN
+    return SIDE if side else HEADER if tag == "header" else None
+
+
 class Blocks(HTMLParser):
-    """Text blocks of a page, each with its form and the sign of the nearest element that names itself."""
+    """Text blocks of a page, each with its form and the sign of the nearest element that names itself.
+
+    What is inside boilerplate is boilerplate too, except where the name can
+    only tell the layout (``class="right-sidebar"`` around a whole page): on
+    elements around a main element, and around a part named as content that
+    is longer than all text outside boilerplate.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]  # tag, sign, unseen, number
+        self.open: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]  # tag, in an article, unseen, number
+        self.names: list[int | None] = [None]  # of each element by number, as are the elements around them
+        self.around: list[int] = [0]
+        self.places: list[int] = []
         self.texts: list[str] = []
         self.signs: list[int] = []
         self.parents: list[int] = []
         self.forms: list[tuple[str, int]] = []
         self.held: list[str] = []
-        self.linked = self.elements = 0
+        self.linked = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.held).split())
         if text:
             block = next(e for e in reversed(self.open) if e[0] not in INLINE)
             self.texts.append(text)
-            self.signs.append(self.open[-1][1])
+            self.places.append(self.open[-1][3])
             self.parents.append(self.open[max(0, self.open.index(block) - 1)][3])
             self.forms.append((block[0], self.linked))
         self.held, self.linked = [], 0
@@ -80,16 +114,14 @@ class Blocks(HTMLParser):
             ends = "p" if "p" in tags else tag if tag in ("li", "td", "th", "tr", "dt", "dd", "option") else None
             if ends in tags and not {"ul", "ol", "table", "dl"} & set(tags[len(tags) - tags[::-1].index(ends):]):
                 del self.open[len(tags) - 1 - tags[::-1].index(ends):]
-        _, sign, unseen, _ = self.open[-1]
+        _, inside, unseen, around = self.open[-1]
         named = {k: v or "" for k, v in attrs}
-        words = set(WORD.findall(" ".join(named.get(k, "") for k in ("class", "id", "role")).lower()))
-        if tag in SIDE_TAGS or words & SIDE_WORDS or (tag == "header" and sign <= 0):
-            sign = -1
-        elif sign >= 0 and (tag in MAIN_TAGS or (words & MAIN_WORDS and tag != "body")):
-            sign = 1
+        if tag == "main":
+            self._clear(around)
+        self.names.append(own_name(tag, " ".join(named.get(k, "") for k in ("class", "id", "role")).lower(), inside))
+        self.around.append(around)
         hidden = "hidden" in named or re.search(r"display\s*:\s*none", named.get("style", "")) is not None
-        self.elements += 1
-        self.open.append((tag, sign, unseen or hidden or tag in UNSEEN, self.elements))
+        self.open.append((tag, inside or tag in MAIN_TAGS, unseen or hidden or tag in UNSEEN, len(self.names) - 1))
 
     def handle_endtag(self, tag: str) -> None:
         tags = [e[0] for e in self.open]
@@ -104,9 +136,45 @@ class Blocks(HTMLParser):
             if any(e[0] == "a" for e in self.open):
                 self.linked += len(data)
 
+    def _clear(self, element: int) -> None:
+        """Forgets that an element and those around it call themselves boilerplate."""
+        while element:
+            if self.names[element] in (SIDE, HEADER):
+                self.names[element] = None
+            element = self.around[element]
+
+    def _element_signs(self) -> list[int | None]:
+        """1 for content, -1 for boilerplate, 0 for mixed names, None where no name is around."""
+        signs: list[int | None] = [None]
+        for name, around in zip(self.names[1:], self.around[1:], strict=True):
+            above = signs[around]
+            if above == -1 or name is None:
+                signs.append(above)
+            elif name == HEADER:
+                signs.append(-1 if above is None else above)
+            else:
+                signs.append(name)
+        return signs
+
     def close(self) -> None:
         super().close()
         self._end_block()
+        while True:
+            signs = self._element_signs()
+            lost = [i for i, (name, sign) in enumerate(zip(self.names, signs, strict=True)) if name == MAIN and sign == -1]
+            if not lost:
+                break
+            sizes, outside = [0] * len(signs), 0
+            for text, place in zip(self.texts, self.places, strict=True):
+                sizes[place] += len(text)
+                outside += len(text) if signs[place] != -1 else 0
+            for i in range(len(sizes) - 1, 0, -1):
+                sizes[self.around[i]] += sizes[i]
+            longest = max(lost, key=sizes.__getitem__)
+            if sizes[longest] <= outside:
+                break
+            self._clear(longest)
+        self.signs = [signs[place] or 0 for place in self.places]
 
     def features(self) -> np.ndarray:
         """How each block looks, whatever the elements around it are called."""
