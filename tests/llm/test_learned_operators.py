@@ -115,6 +115,14 @@ def test_main_text_inside_names_of_the_layout(html):
     assert [t[:10] for t in text] == ["A title", "The first ", "The second"]
 
 
+def test_formulas_stay_in_their_paragraph():
+    formula = ("<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow>"
+               '<annotation encoding="application/x-tex">E=mc^2</annotation></semantics></math>')
+    shown = f'<span class="katex"><span class="katex-mathml">{formula}</span><span class="katex-html">E=mc2</span></span>'
+    page = f"<article><p>Energy is {formula} at rest.</p><p>Again {shown} here.</p></article>"
+    assert content(parsed(page), PRIOR) == ["Energy is E=mc2 at rest.", "Again E=mc2 here."]
+
+
 def test_minimum_cut_matches_all_labellings():
     rng = np.random.default_rng(3)
     for _ in range(60):

@@ -24,10 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head title script style noscript template svg math iframe object canvas audio video select "
-                   "textarea button datalist".split())
+UNSEEN = frozenset("head title script style noscript template svg iframe object canvas audio video select "
+                   "textarea button datalist annotation annotation-xml".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
-                   "samp small span strike strong sub sup time tt u var wbr br".split())
+                   "samp small span strike strong sub sup time tt u var wbr br "
+                   # Formulas; an annotation is their source, which isn't shown.
+                   "math annotation annotation-xml maction menclose merror mfenced mfrac mglyph mi mmultiscripts mn mo mover "
+                   "mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr "
+                   "munder munderover semantics".split())
 SIDE_TAGS = frozenset("nav footer aside form dialog menu".split())
 MAIN_TAGS = frozenset("article main".split())
 # Words in class, id and role that name parts around an article, and the article itself.
@@ -120,7 +124,9 @@ class Blocks(HTMLParser):
             self._clear(around)
         self.names.append(own_name(tag, " ".join(named.get(k, "") for k in ("class", "id", "role")).lower(), inside))
         self.around.append(around)
-        hidden = "hidden" in named or re.search(r"display\s*:\s*none", named.get("style", "")) is not None
+        # KaTeX writes each formula twice, the first time for screen readers only.
+        hidden = ("hidden" in named or "katex-mathml" in named.get("class", "")
+                  or re.search(r"display\s*:\s*none", named.get("style", "")) is not None)
         self.open.append((tag, inside or tag in MAIN_TAGS, unseen or hidden or tag in UNSEEN, len(self.names) - 1))
 
     def handle_endtag(self, tag: str) -> None:
