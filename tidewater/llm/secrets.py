@@ -19,10 +19,25 @@ FORMATS = (
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 WINDOW = 20
-# Whole runs of key characters with a digit among them; words have none.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
-# Least entropy, in bits a character, of a window of each class.
-HEX_LIMIT, OTHER_LIMIT = 3.0, 3.8
+# Whole runs of key characters with a digit or a capital after a small letter among them; plain words have neither.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*(?:[0-9]|[a-z][A-Z]))[A-Za-z0-9+/_=-]{20,}"
+# Least entropy, in bits a character, of a window of each class: the fewer characters to choose from, the lower. The
+# class is that of the first pattern found, so that a prefix such as "key-" doesn't hide it. Letters of one case alone
+# are no class: their entropy is that of words.
+CLASSES = (
+    # Hexadecimal digits.
+    (r"(?<![A-Za-z0-9])(?=[0-9]*[A-Fa-f])([0-9a-f]{20,}|[0-9A-F]{20,})(?![A-Za-z0-9])", 3.0),
+    # Letters of one case and digits, base32 among them.
+    (r"(?<![A-Za-z0-9])(?=[0-9]*[A-Za-z])(?=[A-Za-z]*[0-9])([a-z0-9]{20,}|[A-Z0-9]{20,})(?![A-Za-z0-9])", 3.4),
+    # Letters of both cases and digits.
+    (r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])[A-Za-z0-9]{20,}", 3.6),
+    # Letters of both cases, unless they are joined words: those have no two capitals in a row, as in "getElementsByName",
+    # or long words around an abbreviation, as in "parseXMLDocument".
+    (r"(?<![A-Za-z0-9])(?=[A-Z]*[a-z]+[A-Z])(?=[A-Za-z]*[A-Z]([A-Z]|(?![A-Za-z])))"
+     r"(?=[a-z][A-Z]|[A-Za-z]*([A-Z][a-z](?![a-z])|[A-Z]{2}[A-Za-z]{0,40}[a-z][A-Z]{2}))[A-Za-z]{20,}(?![A-Za-z0-9])", 3.6),
+    # Anything else with a digit.
+    (r"[0-9]", 3.8),
+)
 # Strings that look random but are no secrets: UUIDs, dates and times, placeholders, numbers.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
@@ -84,11 +99,11 @@ def window_entropy(codes: Column, window: int = WINDOW) -> Column:
 
 
 def _random(part: Column) -> Column:
-    limit = F.when(part.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_LIMIT).otherwise(OTHER_LIMIT)
+    limit = F.coalesce(*[F.when(part.rlike(pattern), least) for pattern, least in CLASSES])
     known = F.lit(False)
     for pattern in ALLOWED:
         known |= part.rlike(pattern)
-    return ~known & (window_entropy(F.transform(F.split(part, ""), F.ascii)) >= limit)
+    return ~known & limit.isNotNull() & (window_entropy(F.transform(F.split(part, ""), F.ascii)) >= limit)
 
 
 def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
