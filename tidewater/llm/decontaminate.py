@@ -20,6 +20,8 @@ from tidewater.llm.words import blocks, mixed, powers, word_hashes
 
 # Any 13 words with two of them replaced leave one of these masks untouched somewhere.
 MASKS = ("11010011", "1110101", "11111")
+# Items of fewer words are met as a whole only, word for word.
+INEXACT = 8
 SPANS = "item_id {item}, first_word long, last_word long, n_words long, n_replaced long"
 
 
@@ -46,6 +48,12 @@ class Passages:
             hashes, start = seeds(self.words, self.bounds, mask)
             order = np.argsort(hashes, kind="stable")
             self.seeds.append((mask, hashes[order], start[order]))
+        sizes = np.diff(self.bounds)
+        for size in np.unique(sizes[(sizes > 0) & (sizes < INEXACT)]):
+            hashes, start = seeds(self.words, self.bounds, "1" * size)
+            whole = np.isin(start, self.bounds[:-1][sizes == size])
+            order = np.argsort(hashes[whole], kind="stable")
+            self.seeds.append(("1" * size, hashes[whole][order], start[whole][order]))
 
     def _lined_up(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Distinct (text, item, shift) of all seed hits; shift is document position less item position."""
@@ -72,7 +80,7 @@ class Passages:
             if last - first < window:
                 continue
             wrong = np.concatenate(([0], np.cumsum(self.words[first:last] != hashes[first + shift:last + shift])))
-            allowed = self.replaced if window == self.window else self.replaced // 2
+            allowed = self.replaced if window == self.window else self.replaced // 2 if window >= INEXACT else 0
             good = np.flatnonzero(wrong[window:] - wrong[:-window] <= allowed)
             if len(good):
                 start, end = good[0], good[-1] + window
@@ -97,19 +105,20 @@ def _passages(benchmark: DataFrame, item_column: str, text_column: str, window:
         yield Passages(items, texts, window, replaced)
 
 
-def leaked_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, replaced: int = 2, shortest: int = 8,
+def leaked_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, replaced: int = 2, shortest: int = 1,
                     block_chars: int = 8_000_000, id_column: str = "doc_id", text_column: str = "text",
                     item_column: str = "item_id") -> DataFrame:
     """Where documents repeat benchmark items: one row per document, item and alignment.
 
     A leak is a run of ``window`` words, or a whole shorter item, of which at
-    most ``replaced`` words differ (half as many for a shorter item). Columns:
+    most ``replaced`` words differ (half as many for a shorter item, none for
+    one of fewer than 8 words). Columns:
     the document id, ``item_id``, ``first_word`` and ``last_word`` (positions
     in the document, from 0), ``n_words`` and ``n_replaced``.
 
-    Words are compared without regard to case. Items of fewer than
-    ``shortest`` words are too short to tell a leak from chance and are left
-    out, as are null texts. Documents without a leak have no row. Repeated
+    Words are compared without regard to case. A short item can be met by
+    chance: ``n_words`` tells, and items of fewer than ``shortest`` words are
+    left out, as are null texts. Documents without a leak have no row. Repeated
     documents and items are reported each. A benchmark larger than one block
     is searched block by block over all documents.
     """
@@ -139,7 +148,11 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, rep
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 13, replaced: int = 2, shortest: int = 8,
                   block_chars: int = 8_000_000, text_column: str = "text", item_column: str = "item_id") -> DataFrame:
-    """The documents that :func:`leaked_passages` finds nothing in, with all their columns, in one pass."""
+    """The documents that :func:`leaked_passages` finds nothing in, with all their columns, in one pass.
+
+    Items of fewer than ``shortest`` words are too short to tell a leak from
+    chance and remove no document.
+    """
     place = docs.columns.index(text_column)
     for block in _passages(benchmark, item_column, text_column, window, replaced, shortest, block_chars):
         sent = docs.sparkSession.sparkContext.broadcast(block)
