@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.decontaminate import leaked_passages
 from tidewater.llm.html import main_text, train_blocks
+from tidewater.llm.infilling import fill_in_middle, original_text
 from tidewater.llm.jaccard import similar_documents
+from tidewater.llm.largest_products import largest_products
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.neighbours import nearest_neighbours
 from tidewater.llm.quality import quality_scores, train_quality
@@ -97,3 +99,15 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     left = remove_repeats(table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def search_largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector (by id), exact, among all."""
+    return largest_products(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for filling in the middle, and digests of both texts."""
+    made = fill_in_middle(table(spark, data_dir, "documents"), columns=["doc_id"])
+    return made.select("doc.doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(original_text("output", "form"), 256).alias("restored_sha256"))
