@@ -139,7 +139,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     label, or whose vector can't be compared, take no part: see
     :func:`whole_vectors`. Repeated rows are rows of their own.
     """
-    rows = whole_vectors(vectors, scale, id_column, vector_column, label_column).withColumn("bucket", F.lit(0))
+    rows = whole_vectors(vectors, scale, id_column, vector_column, label_column)
     anchors = rows.where(is_anchor)
     best = ranked(meeting_blocks(rows, anchors).mapInArrow(
         _met(_positives, positives), "row long, positive_row long, positive_id long, positive_score long"),

@@ -115,10 +115,11 @@ def largest_products(vectors: DataFrame, is_query: Column, count: int = 10, scal
     longest = rows.orderBy(F.desc("norm"), "row").limit(LEADERS).toArrow()
     first = vectors.sparkSession.sparkContext.broadcast(
         (longest["row"].to_numpy(), matrix(longest) if len(longest) else np.zeros((0, 1)), longest["norm"].to_numpy()))
-    held = quantile_ranges(rows, "norm", "bucket", min(BUCKETS, -(-rows.count() // LEADERS)))
+    buckets = min(BUCKETS, -(-rows.count() // LEADERS))
+    held = quantile_ranges(rows, "norm", "bucket", buckets) if buckets > 1 else rows
     lengths = held.groupBy("bucket").agg(F.max("norm").alias("longest")).collect()  # one row a bucket
     schema = "row long, vec_id long, vector array<long>, norm double, least double"
-    asked = stored(rows.where(is_query).mapInArrow(_first_look(first, count), schema), "queries")
+    asked = stored(rows.drop("bucket").where(is_query).mapInArrow(_first_look(first, count), schema), "queries")
     reached = F.array(*[F.when(F.col("norm") * b["longest"] * (1 + SLACK) >= F.col("least"), F.lit(b["bucket"]))
                         for b in lengths]).cast("array<int>")
     asked = asked.withColumn("bucket", F.explode(F.array_compact(reached)))

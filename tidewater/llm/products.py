@@ -19,6 +19,7 @@ def whole_vectors(vectors: DataFrame, scale: int, id_column: str, vector_column:
                   label_column: str | None = None) -> DataFrame:
     """Usable rows as ``row``, ``vec_id``, ``vector`` (``floor(scale * x)`` of each component), ``norm`` and ``label``.
 
+    All are in ``bucket`` 0.
     Left out are rows whose vector (or label, if asked for) is null, vectors
     that are empty or hold null or non-finite values, those of another length
     than most, and those so long that an inner product may not fit a LONG.
@@ -33,7 +34,8 @@ def whole_vectors(vectors: DataFrame, scale: int, id_column: str, vector_column:
     common = usable.groupBy(F.size("raw").alias("length")).count().orderBy(F.desc("count"), "length").first()
     return stored(usable.where(F.size("raw") == (common["length"] if common else 0)).select(
         F.monotonically_increasing_id().alias("row"), "vec_id", "label",
-        F.transform("raw", lambda x: F.floor(x * scale)).alias("vector"), F.sqrt(squares).alias("norm")), "whole-vectors")
+        F.transform("raw", lambda x: F.floor(x * scale)).alias("vector"), F.sqrt(squares).alias("norm"),
+        F.lit(0).alias("bucket")), "whole-vectors")
 
 
 def meeting_blocks(held: DataFrame, asked: DataFrame) -> DataFrame:
