@@ -75,6 +75,7 @@ JOBS: dict[str, Job] = {
     "infer_landing_csv_schema": landing.infer_landing_csv_schema,
     "csv_malformed_lines": landing.csv_malformed_lines,
     "load_landing_csv": landing.load_landing_csv,
+    "load_review_exports": landing.load_review_exports,
     "export_customers_csv": landing.export_customers_csv,
     "replace_products_table": landing.replace_products_table,
     "synth_customers": landing.synth_customers,

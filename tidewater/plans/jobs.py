@@ -28,7 +28,7 @@ from pyspark.sql import SparkSession
 from tidewater.operators import quality
 from tidewater.operators.silver import drop_incomplete_rows
 from tidewater.session import build_session, join_path
-from tidewater.sources import csvfiles, lake
+from tidewater.sources import csvblocks, lake
 from tidewater.sources.changes import ChangeSource
 from tidewater.streaming import jobs as streaming
 
@@ -39,7 +39,7 @@ GATES = ("gate_silver_orders",)
 
 def bronze_to_silver(spark: SparkSession, bronze_csv: str, silver: str, fmt: str = "parquet") -> int:
     """Read the bronze CSV export (all text), drop incomplete rows, replace silver; returns silver rows."""
-    clean = drop_incomplete_rows(csvfiles.read_csv(spark, bronze_csv, multi_line=False))
+    clean = drop_incomplete_rows(csvblocks.read_csv_table(spark, bronze_csv))
     lake.write_table(clean, silver, fmt)
     return lake.read_table(spark, silver, fmt).count()
 
