@@ -83,6 +83,13 @@ JOBS: dict[str, Job] = {
     "synth_orders": landing.synth_orders,
     "generate_and_load_shop": landing.generate_and_load_shop,
     "land_all_table_images": streams.land_all_table_images,
+    "book_sales_corrections": streams.book_sales_corrections,
+    "alert_out_of_stock": streams.alert_out_of_stock,
+    "digest_customer_snapshots": changes.digest_customer_snapshots,
+    "cluster_order_files": orders.cluster_order_files,
+    "customer_reach_and_retention": orders.customer_reach_and_retention,
+    "detect_rule_shifts": shop.detect_rule_shifts,
+    "learn_quality_rules": shop.learn_quality_rules,
     "unify_shop_orders": shop.unify_shop_orders,
     "stream_daily_sales": shop.stream_daily_sales,
     "orders_at_list_price": shop.orders_at_list_price,

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import changes as cdc
+from tidewater.operators import digests
 from tidewater.schemas import CHANGE_TOPIC_PATTERN, change_topic
 from tidewater.session import work_path
 from tidewater.sources import lake
@@ -177,3 +178,11 @@ def encode_customer_changes(spark: SparkSession, data_dir: str, wrapped: bool =
 def customer_snapshot_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slowly changing history of customers: one row per run of identical values."""
     return cdc.snapshot_versions(read_table(spark, data_dir, "customer_snapshots"))
+
+
+def digest_customer_snapshots(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Digests of id ranges of each daily customer snapshot, stored for later comparisons."""
+    path = path or work_path(spark, "snapshot_digests")
+    lake.write_table(digests.range_digests(read_table(spark, data_dir, "customer_snapshots"), "customer_id",
+                                           ["name", "email", "created_at"], ["snapshot_date"]), path)
+    return lake.read_table(spark, path).withColumnRenamed("rows", "customers")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.hashing import fold_of
 from tidewater.operators import orders as reports
-from tidewater.operators import quality, regression
+from tidewater.operators import layout, quality, reach, regression
 from tidewater.operators.silver import (
     coerce_numbers,
     dedupe_orders,
@@ -347,3 +347,19 @@ def order_reference_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed orders pointing to a customer or product that does not exist."""
     return reports.dangling_references(typed(spark, data_dir), read_table(spark, data_dir, "shop_customers"),
                                        read_table(spark, data_dir, "shop_products"))
+
+
+# ---- layout and reach ---------------------------------------------------------------------------
+
+def cluster_order_files(spark: SparkSession, data_dir: str, path: str | None = None, files: int = 64) -> DataFrame:
+    """Typed orders in files that hold small ranges of customers and of order dates; one row per file."""
+    path = path or work_path(spark, "clustered_orders")
+    lake.write_table(layout.clustered(typed(spark, data_dir), "customer_id", "order_date", files), path)
+    return layout.file_ranges(lake.read_table(spark, path), ["customer_id", "order_date"])
+
+
+def customer_reach_and_retention(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Distinct customers per span of months, and those who ordered in its first and last month, from daily sketches."""
+    path = path or work_path(spark, "customer_sketches")
+    lake.write_table(reach.daily_sketches(typed(spark, data_dir)), path)
+    return reach.reach_and_retention(lake.read_table(spark, path))

@@ -27,9 +27,10 @@ class ChangeSource:
     a broker. ``max_files_per_trigger`` bounds each micro-batch of the file
     source. ``min_partitions`` spreads decoding over at least that many
     tasks: the broker source splits offset ranges (``minPartitions``, no
-    shuffle); stored records arriving in fewer splits are redistributed
-    round-robin, which pays off because JSON decoding costs far more than
-    moving the raw bytes.
+    shuffle); stored records arriving in fewer splits, and batches of a stream
+    of them, are redistributed round-robin, which pays off because JSON
+    decoding costs far more than moving the raw bytes. Leave it unset for a
+    stream whose batches have many files.
     """
 
     folder: str | None = None
@@ -69,7 +70,8 @@ def stream_messages(spark: SparkSession, source: ChangeSource, topics: Sequence[
             reader = reader.option("pathGlobFilter", source.file_glob)
         if source.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
-        return _filter_topics(reader.load(source.folder), topics, pattern)
+        stream = _filter_topics(reader.load(source.folder), topics, pattern)
+        return stream.repartition(source.min_partitions) if source.min_partitions else stream
     reader = spark.readStream.format("kafka").options(**_kafka_options(source))
     reader = _subscribe(reader, topics, pattern).option("startingOffsets", "earliest")
     return _filter_topics(reader.load(), topics, pattern)
