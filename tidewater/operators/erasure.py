@@ -21,10 +21,14 @@ def deleted_ids(events: DataFrame) -> DataFrame:
     return latest_events(events).where(F.col("op") == "d").select("entity_id")
 
 
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
 def _blanked(text: str | None) -> str | None:
     """The message with the personal fields of both row images null; None for text that is not JSON."""
     try:
-        message = json.loads(text)
+        message = json.loads(text, parse_constant=_refuse)
     except (TypeError, ValueError):
         return None
     if isinstance(message, dict):

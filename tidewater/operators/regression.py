@@ -22,6 +22,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from fractions import Fraction
+from math import isnan
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
@@ -155,8 +156,9 @@ def fit_line(train: DataFrame, x: str = FEATURE, y: str = LABEL) -> DataFrame:
 
 
 def score(df: DataFrame, slope: float, intercept: float, x: str = FEATURE) -> DataFrame:
-    """Add ``prediction = slope * x + intercept``."""
-    return df.withColumn("prediction", _line(F.lit(slope), F.lit(intercept), F.col(x)))
+    """Add ``prediction = slope * x + intercept``, null without a line (NaN)."""
+    slope, intercept = (F.lit(None if isnan(v) else v).cast("double") for v in (slope, intercept))
+    return df.withColumn("prediction", _line(slope, intercept, F.col(x)))
 
 
 def error_metrics(scored: DataFrame, y: str = LABEL, prediction: str = "prediction") -> list[Column]:
@@ -181,9 +183,9 @@ def evaluate(scored_test: DataFrame) -> DataFrame:
 
 
 def line_values(line: DataFrame) -> tuple[float, float]:
-    """(slope, intercept) of a one-row line frame, as plain numbers."""
+    """(slope, intercept) of a one-row line frame, as plain numbers; NaN if it was fitted to no rows."""
     row = line.first()
-    return float(row["slope"]), float(row["intercept"])
+    return tuple(float("nan") if row[c] is None else float(row[c]) for c in ("slope", "intercept"))
 
 
 # ---- the model: a Spark ML estimator, stored, registered and reloaded ------------------------

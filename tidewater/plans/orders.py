@@ -219,7 +219,7 @@ def fit_order_total_iterative(spark: SparkSession, data_dir: str, max_iter: int
     train = _split(spark, data_dir).where(~F.col("is_test")).cache()
     try:
         rows = train.count()
-        slope, intercept, iterations = regression.fit_iterative(train, max_iter=max_iter, tol=tol)
+        slope, intercept, iterations = regression.fit_iterative(train, max_iter=max_iter, tol=tol) if rows else (None, None, 0)
     finally:
         train.unpersist()
     return spark.createDataFrame([(rows, slope, intercept, iterations)],
