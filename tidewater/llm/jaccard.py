@@ -254,8 +254,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, words: int = 5, t
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     signed = stored(texts.mapInArrow(_signatures(words), f"id {id_type}, node long, signature binary"), "signatures")
-    classes = signed.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("first_id"), F.count("*").alias("copies"), F.any_value("signature").alias("signature"))
+    classes = stored(signed.where("node is not null").groupBy("node").agg(
+        F.min("id").alias("first_id"), F.count("*").alias("copies"), F.any_value("signature").alias("signature")), "classes")
     bands = classes.select("node", "signature").mapInArrow(_bands, "bucket long, node long")
     crowded = bands.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = stored(bands.join(crowded, "bucket"), "bands")
