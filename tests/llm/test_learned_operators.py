@@ -5,12 +5,13 @@ import random
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from tidewater.llm.html import PRIOR, content, main_text, minimum_cut, parsed, train_blocks
 from tidewater.llm.neighbours import nearest_neighbours
 from tidewater.llm.quality import quality_scores, train_quality
-from tidewater.llm.tokens import section_tokens
+from tidewater.llm.tokens import PATTERN, Encoder, section_tokens
 from tidewater.llm.toxicity import is_held_out, toxicity_scores, train_toxicity
 
 
@@ -149,3 +150,13 @@ def test_sections_add_up_to_the_document(spark, tmp_path):
     first = {r["doc_id"]: r for r in by_rule[0]}
     assert {r["doc_id"]: r["tokens"] for r in by_rule[1]} == {i: r["tokens"] for i, r in first.items()}
     assert (first[1]["chars"], first[1]["lines"]) == (34, 5) and first[2]["tokens"] == 0 and first[4]["chars"] == 5001
+
+
+def test_long_runs_of_white_space_are_encoded_as_by_the_pattern():
+    merges = {t: i for i, t in enumerate([*(bytes([i]) for i in range(256)), b"  ", b"    ", b" a", b"\n\n"])}
+    whole = tiktoken.Encoding("whole", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+    rng = random.Random(4)
+    for _ in range(3000):
+        text = "".join(rng.choice([" ", " ", "  ", "\n", "\t", "\x1c", "\u00a0", "\u3000", "a", "1", "."]) for _ in range(rng.randrange(14)))
+        assert Encoder(merges, long_run=3).encode(text) == whole.encode_ordinary(text)
+    assert len(Encoder(merges).encode("a" + " " * 1_000_001 + "a")) == 250_002

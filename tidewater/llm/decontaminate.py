@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.store import frugal
 from tidewater.llm.words import blocks, mixed, powers, word_hashes
 
 # Any 13 words with two of them replaced leave one of these masks untouched somewhere.
@@ -165,5 +166,5 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 13, repla
                         clean[first + text] = False
                 yield batch.filter(pa.array(clean))
 
-        docs = docs.mapInArrow(keep, docs.schema)
+        docs = docs.mapInArrow(frugal(keep), docs.schema)
     return docs

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
-from tidewater.llm.store import batches_of, key_filter, may_hold, stored
+from tidewater.llm.store import batches_of, frugal, key_filter, may_hold, stored
 from tidewater.llm.words import blocks, mixed, shingles, word_hashes
 
 VALUES = 96
@@ -253,7 +253,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, words: int = 5, t
     need = needed_matches(threshold, tolerance)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    signed = stored(texts.mapInArrow(_signatures(words), f"id {id_type}, node long, signature binary"), "signatures")
+    signed = stored(texts.mapInArrow(frugal(_signatures(words)), f"id {id_type}, node long, signature binary"), "signatures")
     classes = stored(signed.where("node is not null").groupBy("node").agg(
         F.min("id").alias("first_id"), F.count("*").alias("copies"), F.any_value("signature").alias("signature")), "classes")
     bands = classes.select("node", "signature").mapInArrow(_bands, "bucket long, node long")
@@ -265,12 +265,12 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, words: int = 5, t
     groups = components(ties, "node", "other")
     sizes = groups.groupBy("root").agg(F.count("*").alias("members"))
     wanted = key_filter(groups, "node")
-    sets = texts.select("text").mapInArrow(_sets(words, wanted), "node long, signature binary, grams binary").groupBy(
+    sets = texts.select("text").mapInArrow(frugal(_sets(words, wanted)), "node long, signature binary, grams binary").groupBy(
         "node").agg(F.any_value("signature").alias("signature"), F.any_value("grams").alias("grams"))
     grouped = groups.join(sizes, "root").join(classes.select("node", "copies"), "node")
     links = stored(
         _block_pairs(grouped, "root", F.col("members"), SET_BLOCK).join(sets, "node").repartition("part").sortWithinPartitions(
-            "part").mapInArrow(_verified(need, threshold), "node long, other long, links long, alike long"), "links")
+            "part").mapInArrow(frugal(_verified(need, threshold)), "node long, other long, links long, alike long"), "links")
     counts = links.groupBy("node").agg(F.sum("links").alias("links"), F.sum("alike").alias("alike"))
     rooted = classes.select("node", "first_id", "copies").join(components(links, "node", "other"), "node", "left")
     named = rooted.where("root is not null").groupBy("root").agg(F.min("first_id").alias("class_id"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,17 @@ def may_hold(table: np.ndarray, hashes: np.ndarray, bits: int = 26) -> np.ndarra
     return (table[position >> np.uint64(3)] >> (position & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def frugal(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``run``, giving back the memory of its batches at the end of a partition.
+
+    Python workers live on for later stages, beside tasks that need theirs.
+    """
+    def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+    return tidied
+
+
 def batches_of(rows: Iterator[pa.RecordBatch], key: str, limit: int = 5_000) -> Iterator[pa.Table]:
     """Rows sorted by ``key``, regrouped so that no key is cut between two tables.
 

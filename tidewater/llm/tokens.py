@@ -9,6 +9,7 @@ crosses a boundary is given to one of them by a stated rule.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -20,16 +21,41 @@ from pyspark.sql import DataFrame
 # How the byte-level vocabularies split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("first", "most")
+# Runs of white space from this length on are found outside the pattern, which would need too deep a stack.
+LONG_RUN = 50_000
+
+
+class Encoder:
+    """Encodes whole texts with the vocabulary of a rank file, runs of white space of any length included."""
+
+    def __init__(self, merges: dict[bytes, int], long_run: int = LONG_RUN):
+        self.words, self.spaces = (tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
+                                   for pattern in (PATTERN, r"\s+"))
+        # White space as the pattern has it: without the separators U+001C to U+001F.
+        self.runs = re.compile(rf"[^\S\x1c-\x1f]{{{long_run},}}")
+
+    def encode(self, text: str) -> list[int]:
+        """The tokens of a text.
+
+        The pattern takes a run of white space as one piece, but leaves its
+        last character to a word that follows.
+        """
+        tokens, start = [], 0
+        for run in self.runs.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            tokens += self.words.encode_ordinary(text[start:run.start()]) + self.spaces.encode_ordinary(text[run.start():end])
+            start = end
+        return tokens + self.words.encode_ordinary(text[start:])
 
 
 @cache
-def _encoder(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+def _encoder(ranks: bytes) -> tuple[Encoder, np.ndarray]:
     """The encoder of a rank file's content, and the byte length of each of its tokens."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     sizes = np.zeros(max(merges.values()) + 1, dtype=np.int64)
     for token, rank in merges.items():
         sizes[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={}), sizes
+    return Encoder(merges), sizes
 
 
 def attribute(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray, rule: str) -> np.ndarray:
@@ -75,7 +101,7 @@ def section_tokens(docs: DataFrame, ranks_file: str, rule: str = "first", id_col
             rows, columns = [], [[] for _ in range(5)]
             for row, text in enumerate(batch["text"].to_pylist()):
                 data = np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
-                ends = np.cumsum(sizes[np.array(encoder.encode_ordinary(text or ""), dtype=np.int64)])
+                ends = np.cumsum(sizes[np.array(encoder.encode(text or ""), dtype=np.int64)])
                 starts = np.concatenate(([0], ends[:-1])) if len(ends) else ends
                 lines = np.flatnonzero(data == 10) + 1
                 bounds = np.concatenate(([0], lines[lines < len(data)], [len(data)]))

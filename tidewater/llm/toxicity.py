@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.store import frugal
 from tidewater.llm.words import blocks, word_hashes
 
 BITS = 18
@@ -165,4 +166,4 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5,
         for batch in batches:
             yield batch.filter(pa.array(sent.value.scores(batch.column(place).to_pylist()) < threshold))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(frugal(keep), docs.schema)
