@@ -90,6 +90,7 @@ JOBS: dict[str, Job] = {
     "customer_reach_and_retention": orders.customer_reach_and_retention,
     "detect_rule_shifts": shop.detect_rule_shifts,
     "learn_quality_rules": shop.learn_quality_rules,
+    "link_customer_signups": shop.link_customer_signups,
     "unify_shop_orders": shop.unify_shop_orders,
     "stream_daily_sales": shop.stream_daily_sales,
     "orders_at_list_price": shop.orders_at_list_price,
