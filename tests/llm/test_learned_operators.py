@@ -116,6 +116,25 @@ def test_main_text_inside_names_of_the_layout(html):
     assert [t[:10] for t in text] == ["A title", "The first ", "The second"]
 
 
+@pytest.mark.parametrize("name", ["related-work", "social-impact", "search-algorithm", "menu-price", "share-of-votes"])
+def test_subjects_of_the_article_stay(name):
+    part = f'<section id="{name}"><h2>A part</h2><p>It has a few sentences, too. They belong to the article.</p></section>'
+    text = content(parsed(f'<body>{MENU}<article><header>{STORY}{part}<p hidden>A note that opens on a click. It is long.</p></article>{REPLIES}'), PRIOR)
+    assert [t[:6] for t in text] == ["A titl", "The fi", "The se", "A part", "It has", "A note"]
+
+
+def test_deep_nesting_takes_no_more_than_its_length():
+    page = parsed("<div><b>" * 60_000 + "<p>Deep down there is a text. It has two sentences.")
+    assert page.texts == ["Deep down there is a text. It has two sentences."]
+
+
+def test_form_and_neighbours_can_outweigh_a_name():
+    lines = "".join(f"<p>This is sentence {i} of the story. Another one follows it.</p>" for i in range(4))
+    page = parsed(f'<article>{lines}<p class="notice">One more sentence. It looks like all the others.</p>{lines}</article>')
+    assert page.signs.count(-1) == 1
+    assert len(content(page, PRIOR * 3)) == 9 and len(content(page, PRIOR * 0)) == 8
+
+
 def test_formulas_stay_in_their_paragraph():
     formula = ("<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow>"
                '<annotation encoding="application/x-tex">E=mc^2</annotation></semantics></math>')

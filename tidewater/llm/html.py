@@ -14,7 +14,7 @@ are its examples, and it learns to tell the others by their form.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -32,6 +32,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "math annotation annotation-xml maction menclose merror mfenced mfrac mglyph mi mmultiscripts mn mo mover "
                    "mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr "
                    "munder munderover semantics".split())
+LISTS = frozenset("ul ol table dl".split())
 SIDE_TAGS = frozenset("nav footer aside form dialog menu".split())
 MAIN_TAGS = frozenset("article main".split())
 # Words in class, id and role that name parts around an article, and the article itself.
@@ -41,12 +42,19 @@ SIDE_WORDS = frozenset("nav navbar navigation menu header masthead footer sideba
                        "social breadcrumb breadcrumbs newsletter subscribe subscription signup login search pagination "
                        "pager toolbar widget copyright".split())
 MAIN_WORDS = frozenset("article content post entry story main body text".split())
+# Words that only place or shape a part: a name of these and side words alone is plain. Any other word, as in
+# "related-work" or "menu-price", can make it a subject of the article.
+PLACE_WORDS = frozenset("area bar block bottom box btn button buttons card center column container cta fixed floating form global "
+                        "grid group icon icons image inner item items js layout left link links list lower mobile module "
+                        "network outer page panel placeholder posts primary right row secondary section site slot small "
+                        "sticky tab tabs thread title top unit upper wrap wrapper".split())
 WORD = re.compile(r"[a-z]+")
 # What an element calls itself: boilerplate, both that and content, content, or a header of what is around it.
 SIDE, MIXED, MAIN, HEADER = -1, 0, 1, 2
 FEATURES = 8
-# Log odds of a block under an element that names itself, and the smoothness of the two kinds of edges.
-NAMED, FOLLOWS, SIBLINGS = 12.0, 1.0, 0.5
+# Log odds from the form of a block at most, those from a name around it, and the smoothness of the two kinds of edges.
+# Form and edges together outweigh a name.
+FORM, NAMED, FOLLOWS, SIBLINGS = 4.0, 6.0, 1.0, 0.5
 # Weights until there are examples of both kinds: long texts with sentences are content, links aren't.
 PRIOR = np.array([-1.0, 0.5, 0.0, -4.0, 1.0, 0.5, -0.5, 0.5])
 
@@ -62,6 +70,8 @@ def own_name(tag: str, names: str, inside: bool) -> int | None:
         return SIDE
     words = set(WORD.findall(names))
     side, main = words & SIDE_WORDS, words & MAIN_WORDS
+    if inside and side and words - SIDE_WORDS - MAIN_WORDS - PLACE_WORDS:
+        return MIXED
     if inside:
         side -= {"header", "masthead"}
     if tag == "main" or (tag == "article" and not side):
@@ -86,6 +96,7 @@ class Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]  # tag, in an article, unseen, number
+        self.tags = Counter()  # how many of each are open
         self.names: list[int | None] = [None]  # of each element by number, as are the elements around them
         self.around: list[int] = [0]
         self.places: list[int] = []
@@ -99,13 +110,25 @@ class Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.held).split())
         if text:
-            block = next(e for e in reversed(self.open) if e[0] not in INLINE)
+            block = len(self.open) - 1
+            while self.open[block][0] in INLINE:
+                block -= 1
             self.texts.append(text)
             self.places.append(self.open[-1][3])
-            self.parents.append(self.open[max(0, self.open.index(block) - 1)][3])
-            self.forms.append((block[0], self.linked))
+            self.parents.append(self.open[max(0, block - 1)][3])
+            self.forms.append((self.open[block][0], self.linked))
         self.held, self.linked = [], 0
 
+    def _close(self, tag: str, within: frozenset[str] = frozenset()) -> None:
+        """Ends the innermost open element of this tag and all in it, unless one of ``within`` is among them."""
+        place = len(self.open) - 1
+        while self.tags[tag] and self.open[place][0] not in within:
+            if self.open[place][0] == tag:
+                self.tags.subtract(e[0] for e in self.open[place:])
+                del self.open[place:]
+                return
+            place -= 1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.held.append(" ")
@@ -113,33 +136,32 @@ class Blocks(HTMLParser):
             return
         if tag not in INLINE:
             self._end_block()
-            tags = [e[0] for e in self.open]
             # A new block ends an open paragraph; a new item ends the item before it.
-            ends = "p" if "p" in tags else tag if tag in ("li", "td", "th", "tr", "dt", "dd", "option") else None
-            if ends in tags and not {"ul", "ol", "table", "dl"} & set(tags[len(tags) - tags[::-1].index(ends):]):
-                del self.open[len(tags) - 1 - tags[::-1].index(ends):]
+            if self.tags["p"]:
+                self._close("p", LISTS)
+            elif tag in ("li", "td", "th", "tr", "dt", "dd", "option"):
+                self._close(tag, LISTS)
         _, inside, unseen, around = self.open[-1]
         named = {k: v or "" for k, v in attrs}
         if tag == "main":
             self._clear(around)
         self.names.append(own_name(tag, " ".join(named.get(k, "") for k in ("class", "id", "role")).lower(), inside))
         self.around.append(around)
-        # KaTeX writes each formula twice, the first time for screen readers only.
-        hidden = ("hidden" in named or "katex-mathml" in named.get("class", "")
-                  or re.search(r"display\s*:\s*none", named.get("style", "")) is not None)
+        # KaTeX writes each formula twice, the first time for screen readers only. Outside an article, hidden parts are dialogs.
+        hidden = "katex-mathml" in named.get("class", "") or (not inside and (
+            "hidden" in named or re.search(r"display\s*:\s*none", named.get("style", "")) is not None))
         self.open.append((tag, inside or tag in MAIN_TAGS, unseen or hidden or tag in UNSEEN, len(self.names) - 1))
+        self.tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        tags = [e[0] for e in self.open]
         if tag not in INLINE:
             self._end_block()
-        if tag in tags:
-            del self.open[len(tags) - 1 - tags[::-1].index(tag):]
+        self._close(tag)
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
             self.held.append(data)
-            if any(e[0] == "a" for e in self.open):
+            if self.tags["a"]:
                 self.linked += len(data)
 
     def _clear(self, element: int) -> None:
@@ -254,7 +276,7 @@ def content(page: Blocks, weights: np.ndarray) -> list[str]:
     """The blocks of a page that the minimum cut calls content, in page order."""
     if not page.texts:
         return []
-    gains = np.clip(page.features() @ weights, -4, 4) + NAMED * np.array(page.signs)
+    gains = np.clip(page.features() @ weights, -FORM, FORM) + NAMED * np.array(page.signs)
     edges, last = [(i, i + 1, FOLLOWS) for i in range(len(gains) - 1)], {}
     for i, parent in enumerate(page.parents):
         if parent in last:
