@@ -23,6 +23,8 @@ from tidewater.llm.words import blocks, mixed, powers, word_hashes
 MASKS = ("11010011", "1110101", "11111")
 # Items of fewer words are met as a whole only, word for word.
 INEXACT = 8
+# Seed hits that are held at once, and alignments of one text and item that are looked at one by one.
+HITS, FEW = 1_000_000, 16
 SPANS = "item_id {item}, first_word long, last_word long, n_words long, n_replaced long"
 
 
@@ -65,28 +67,59 @@ class Passages:
             hit = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == here) if len(known) else []
             if not len(hit):
                 continue
-            count = np.searchsorted(known, here[hit], side="right") - low[hit]
-            first = np.repeat(low[hit] - np.cumsum(count) + count, count)
-            there, at = place[first + np.arange(len(first))], np.repeat(start[hit], count)
-            found.append(np.stack([np.searchsorted(bounds, at, side="right") - 1,
-                                   np.searchsorted(self.bounds, there, side="right") - 1, at - there], axis=1))
+            counts = np.searchsorted(known, here[hit], side="right") - low[hit]
+            for some in np.split(np.arange(len(hit)), np.flatnonzero(np.diff(np.cumsum(counts) // HITS)) + 1):
+                count, mine = counts[some], hit[some]
+                first = np.repeat(low[mine] - np.cumsum(count) + count, count)
+                there, at = place[first + np.arange(len(first))], np.repeat(start[mine], count)
+                found.append(np.unique(np.stack([np.searchsorted(bounds, at, side="right") - 1, np.searchsorted(
+                    self.bounds, there, side="right") - 1, at - there], axis=1), axis=0))
         return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 3), dtype=np.int64)
 
+    def _passage(self, hashes: np.ndarray, bounds: np.ndarray, text: int, item: int, shift: int) -> tuple[int, int, int] | None:
+        """First and last word in the text, and replaced words, of what this alignment has in common."""
+        first = max(self.bounds[item], bounds[text] - shift)
+        last = min(self.bounds[item + 1], bounds[text + 1] - shift)
+        window = min(self.window, self.bounds[item + 1] - self.bounds[item])
+        if last - first < window:
+            return None
+        wrong = np.concatenate(([0], np.cumsum(self.words[first:last] != hashes[first + shift:last + shift])))
+        allowed = self.replaced if window == self.window else self.replaced // 2 if window >= INEXACT else 0
+        good = np.flatnonzero(wrong[window:] - wrong[:-window] <= allowed)
+        if not len(good):
+            return None
+        start, end = good[0], good[-1] + window
+        return first + shift + start - bounds[text], first + shift + end - 1 - bounds[text], wrong[end] - wrong[start]
+
     def overlaps(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        """Text, item, first and last word in the text, and replaced words, of each leaked passage."""
-        for text, item, shift in self._lined_up(hashes, bounds):
-            first = max(self.bounds[item], bounds[text] - shift)
-            last = min(self.bounds[item + 1], bounds[text + 1] - shift)
-            window = min(self.window, self.bounds[item + 1] - self.bounds[item])
-            if last - first < window:
+        """Text, item, first and last word in the text, and replaced words, of each leaked passage.
+
+        Where a text repeats itself it lines up with an item in very many ways.
+        Some at a distance are tried first; then those that could add words.
+        """
+        lined = self._lined_up(hashes, bounds)
+        edges = np.flatnonzero((lined[1:, :2] != lined[:-1, :2]).any(axis=1)) + 1
+        for group in np.split(lined, edges):
+            if not len(group):
                 continue
-            wrong = np.concatenate(([0], np.cumsum(self.words[first:last] != hashes[first + shift:last + shift])))
-            allowed = self.replaced if window == self.window else self.replaced // 2 if window >= INEXACT else 0
-            good = np.flatnonzero(wrong[window:] - wrong[:-window] <= allowed)
-            if len(good):
-                start, end = good[0], good[-1] + window
-                yield text, item, first + shift + start - bounds[text], first + shift + end - 1 - bounds[text], \
-                    wrong[end] - wrong[start]
+            (text, item), shifts = group[0, :2], group[:, 2]
+            covered = np.zeros(bounds[text + 1] - bounds[text] if len(shifts) > FEW else 0, dtype=bool)
+            if len(shifts) > FEW:
+                size = self.bounds[item + 1] - self.bounds[item]
+                apart = np.zeros(len(shifts), dtype=bool)
+                apart[np.unique(shifts // max(1, size // 2), return_index=True)[1]] = True
+                for shift in shifts[apart]:
+                    if found := self._passage(hashes, bounds, text, item, shift):
+                        covered[found[0]:found[1] + 1] = True
+                        yield text, item, *found
+                sums = np.concatenate(([0], np.cumsum(~covered)))
+                start, end = (np.clip(self.bounds[item + i] + shifts - bounds[text], 0, len(covered)) for i in (0, 1))
+                shifts = shifts[~apart & (sums[end] > sums[start])]
+            for shift in shifts:
+                found = self._passage(hashes, bounds, text, item, shift)
+                if found and not (len(covered) and covered[found[0]:found[1] + 1].all()):
+                    covered[found[0]:found[1] + 1] = True
+                    yield text, item, *found
 
 
 def _passages(benchmark: DataFrame, item_column: str, text_column: str, window: int, replaced: int,
@@ -111,6 +144,9 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, rep
                     item_column: str = "item_id") -> DataFrame:
     """Where documents repeat benchmark items: one row per document, item and alignment.
 
+    If a document lines up with an item in many ways, as lists of one word do,
+    alignments that add no words of the document are left out.
+
     A leak is a run of ``window`` words, or a whole shorter item, of which at
     most ``replaced`` words differ (half as many for a shorter item, none for
     one of fewer than 8 words). Columns:

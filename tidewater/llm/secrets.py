@@ -111,8 +111,8 @@ def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     A span has ``start`` and ``end`` (code points, end exclusive) and ``kind``,
     the index in ``KINDS``; spans are ordered by start, then kind. Spans of
-    known formats may overlap. A random string is added only where no known
-    format was found. Null and empty texts have no spans; rows are neither
+    known formats may overlap. A random string is added unless a known format
+    covers all of it. Null and empty texts have no spans; rows are neither
     dropped nor merged.
     """
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"),
@@ -123,7 +123,7 @@ def find_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     known = F.concat(*[_placed(name, kind, lambda part, least=least: F.length(part) >= least)
                        for kind, (name, _, _, least) in enumerate(FORMATS)])
     rows = rows.select("doc", known.alias("known"), _placed("entropy", len(FORMATS), _random).alias("random"))
-    added = F.filter("random", lambda r: ~F.exists("known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
+    added = F.filter("random", lambda r: ~F.exists("known", lambda k: (k["start"] <= r["start"]) & (r["end"] <= k["end"])))
     return rows.select("doc", F.array_sort(F.concat("known", added)).alias("spans"))
 
 
