@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators import changes as cdc
+from tidewater.plans.catalog import JOBS
 from tidewater.plans.streams import land_table_images
 from tidewater.schemas import KAFKA_RECORD
 from tidewater.sources.changes import ChangeSource
@@ -173,3 +174,22 @@ def test_hourly_counts_with_lagging_and_late_repeated_messages(spark, tmp_path):
         jobs.wait_all(jobs.hourly_counts(spark, source, out, ckpt), 300)
     row = jobs.read_hourly_counts(spark, out).first()
     assert (row["messages"], row["distinct_changes"]) == (5, 4)
+
+
+@pytest.fixture(scope="module")
+def log_in_files(spark, sf_small, tmp_path_factory):
+    """A folder whose change log is stored in several files, with the messages of the small one."""
+    folder = tmp_path_factory.mktemp("log_in_files")
+    spark.read.parquet(f"{sf_small}/change_log.parquet").repartition(3).write.parquet(str(folder / "change_log.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["change_counts_per_hour", "land_order_images", "change_op_counts"])
+def test_a_change_log_in_several_files_is_read_whole(spark, sf_small, log_in_files, name):
+    expected = sorted(map(repr, JOBS[name](spark, sf_small).collect()))
+    assert expected and sorted(map(repr, JOBS[name](spark, log_in_files).collect())) == expected
+
+
+def test_hours_of_a_log_without_files(spark, tmp_path):
+    (tmp_path / "change_log.parquet").mkdir()
+    assert JOBS["change_counts_per_hour"](spark, str(tmp_path)).count() == 0
