@@ -184,7 +184,7 @@ def log_in_files(spark, sf_small, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", ["change_counts_per_hour", "land_order_images", "change_op_counts"])
+@pytest.mark.parametrize("name", ["change_counts_per_hour", "land_order_images", "change_op_counts", "land_all_table_images"])
 def test_a_change_log_in_several_files_is_read_whole(spark, sf_small, log_in_files, name):
     expected = sorted(map(repr, JOBS[name](spark, sf_small).collect()))
     assert expected and sorted(map(repr, JOBS[name](spark, log_in_files).collect())) == expected
@@ -193,3 +193,9 @@ def test_a_change_log_in_several_files_is_read_whole(spark, sf_small, log_in_fil
 def test_hours_of_a_log_without_files(spark, tmp_path):
     (tmp_path / "change_log.parquet").mkdir()
     assert JOBS["change_counts_per_hour"](spark, str(tmp_path)).count() == 0
+
+
+def test_images_of_a_log_without_files(spark, tmp_path):
+    (tmp_path / "change_log.parquet").mkdir()
+    counts = JOBS["land_all_table_images"](spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, counts)) == [("customers", 0), ("orders", 0), ("products", 0)]
