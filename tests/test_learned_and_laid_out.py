@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import changes as cdc
 from tidewater.operators import digests, layout, reach
+from tidewater.operators import rule_learning
 from tidewater.operators.rule_learning import inclusions, keys_and_dependencies
 from tidewater.operators.shifts import _costs, cheapest_cuts
 from tidewater.plans import orders
@@ -119,6 +120,22 @@ def test_learned_rules_are_all_that_hold(spark):
     assert set(inclusions({"one": one, "two": two})) == {(("one", "id"), ("two", "ref")), (("one", "s"), ("two", "t"))}
 
 
+def test_few_combinations_are_grouped_over_all_rows(spark, monkeypatch):
+    whole, groups = set(), rule_learning._groups
+
+    def noted(hashed, names, sets, part=1):
+        whole.update(sets if part == 1 else [])
+        return groups(hashed, names, sets, part)
+
+    monkeypatch.setattr(rule_learning, "_groups", noted)
+    # b determines c in all rows but one, which only a look at every row finds.
+    c = F.when(F.col("id") == 77_777, -1).otherwise(F.col("id") % 1000)
+    table = spark.range(150_000).select("id", (F.col("id") % 50_000).alias("b"), c.alias("c"), (F.xxhash64("id") % 200).alias("d"))
+    keys, dependencies = keys_and_dependencies(table)
+    assert ("id",) in keys and {(("id",), x) for x in "bcd"} <= set(dependencies) and (("b",), "c") not in dependencies
+    assert {("id",), ("b",)} <= whole and not whole & {("c",), ("d",), ("c", "d"), ("b", "c")}
+
+
 def test_cuts_are_the_cheapest_of_all():
     rng = np.random.default_rng(1)
     for _ in range(60):

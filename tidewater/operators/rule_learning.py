@@ -1,9 +1,11 @@
 """Keys, dependencies and references that hold in stored tables, as candidates for quality rules.
 
-Combinations of columns are searched by size. One pass per size groups the rows
-by all combinations that are still open, and its counts decide: a combination
-is a key if no group has two rows, and determines a column if no group has two
-values of it. Whatever contains a rule that holds is not looked at again.
+Combinations of columns are searched by size. The rows are grouped by all
+combinations that are still open: a combination is a key if no group has two
+rows, and determines a column if no group has two values of it. One group that
+breaks a rule refutes it, so large tables are first grouped in part, by whole
+groups; only what no such group refutes is decided over all rows. Whatever
+contains a rule that holds is not looked at again.
 """
 
 from __future__ import annotations
@@ -16,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+#: Of so many groups one is looked at first, and then one of so many, in tables with LEAST_GROUPS times as many rows.
+PARTS = (64, 8)
+LEAST_GROUPS = 2000
+
 RULES = "table_name STRING, kind STRING, columns STRING, target_table STRING, target_column STRING"
 
 
@@ -24,22 +30,34 @@ def _plain(table: DataFrame) -> DataFrame:
     return table.select(*[F.col(f"`{f.name}`") for f in table.schema.fields if isinstance(f.dataType, AtomicType)])
 
 
-def _groups(table: DataFrame, sets: list[tuple[str, ...]]) -> dict[tuple[str, ...], dict]:
-    """For each set of columns, over groups without nulls in it: the largest, and per column whether values differ."""
-    names = table.columns
-    # Equal values have equal hashes; hashes are compared, as numbers need no sorting of groups.
-    hashed = table.select("*", *[F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(f"`{c}`")).alias(f"_h{i}") for i, c in enumerate(names)])
-    used = sorted({c for s in sets for c in s})
-    ends = [f(f"_h{i}").alias(f"{n}{i}") for i in range(len(names)) for n, f in (("_low", F.min), ("_high", F.max))]
-    groups = hashed.groupingSets([[F.col(f"`{c}`") for c in s] for s in sets], *[F.col(f"`{c}`") for c in used]).agg(
-        F.grouping_id().alias("_set"), F.count("*").alias("_rows"), *ends)
-    ids = {sum(1 << (len(used) - 1 - i) for i, c in enumerate(used) if c not in s): s for s in sets}
-    # A column is left out of a set where its bit is 1; in the others it has to have a value.
-    whole = reduce(lambda a, b: a & b, [(F.shiftright("_set", len(used) - 1 - i) % 2 == 1) | F.col(f"`{c}`").isNotNull()
-                                        for i, c in enumerate(used)])
-    differ = [F.bool_or(F.col(f"_low{i}") != F.col(f"_high{i}")).alias(f"differ{i}") for i in range(len(names))]
-    found = groups.where(whole).groupBy("_set").agg(F.max("_rows").alias("largest"), *differ).collect()  # one row a set
-    return {ids[r["_set"]]: {"largest": r["largest"], **{c: r[f"differ{i}"] for i, c in enumerate(names)}} for r in found}
+def _hashed(table: DataFrame, names: list[str]) -> DataFrame:
+    """Two hashes of each value, null for none: equal values have equal hashes, and numbers need little room."""
+    none = F.lit(None).cast("long")
+    return table.select(*[F.array(*[F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.lit(seed), f"`{c}`")) for c in names], none).alias(h)
+                          for seed, h in enumerate("vw")])
+
+
+def _groups(hashed: DataFrame, names: list[str], sets: dict[tuple[str, ...], list[str]], part: int = 1) -> dict[tuple[str, ...], dict]:
+    """For each set of columns, over groups without nulls in it: the largest, and per target of the set whether values differ.
+
+    The sets are of one size. With ``part`` above 1, about one group of so many
+    is looked at, with all of its rows.
+    """
+    at, size, width = {c: i for i, c in enumerate(names)}, len(next(iter(sets))), max(map(len, sets.values()))
+    # Position len(names) of the hashes is always null and stands for a target that a set does not have.
+    each = [F.struct(F.lit(i).alias("set"), *[F.lit(at[c]).alias(f"c{j}") for j, c in enumerate(s)],
+                     *[F.lit(at[c]).alias(f"t{j}") for j, c in enumerate(targets)],
+                     *[F.lit(len(names)).alias(f"t{j}") for j in range(len(targets), width)]) for i, (s, targets) in enumerate(sets.items())]
+    values = [F.col("v")[F.col(f"c{j}")] for j in range(size)]
+    rows = hashed.select("v", "w", F.inline(F.array(*each))).where(reduce(lambda a, b: a & b, [v.isNotNull() for v in values])).select(
+        "set", F.xxhash64(*values).alias("a"), F.xxhash64(*[F.col("w")[F.col(f"c{j}")] for j in range(size)]).alias("b"),
+        *[F.col("v")[F.col(f"t{j}")].alias(f"y{j}") for j in range(width)]).where(F.pmod("a", F.lit(part)) == 0)
+    ends = [f(f"y{j}").alias(f"{n}{j}") for j in range(width) for n, f in (("low", F.min), ("high", F.max))]
+    groups = rows.groupBy("set", "a", "b").agg(F.count("*").alias("rows"), *ends)
+    differ = [F.bool_or(F.col(f"low{j}") != F.col(f"high{j}")).alias(f"differ{j}") for j in range(width)]
+    found = {r["set"]: r for r in groups.groupBy("set").agg(F.max("rows").alias("largest"), *differ).collect()}  # one row a set
+    return {s: {"largest": found[i]["largest"], **{c: found[i][f"differ{j}"] for j, c in enumerate(targets)}}
+            for i, (s, targets) in enumerate(sets.items()) if i in found}
 
 
 def keys_and_dependencies(table: DataFrame) -> tuple[list[tuple[str, ...]], list[tuple[tuple[str, ...], str]]]:
@@ -51,22 +69,26 @@ def keys_and_dependencies(table: DataFrame) -> tuple[list[tuple[str, ...]], list
     table = _plain(table)
     names = sorted(table.columns)
     filled = table.agg(F.count("*").alias("_all"), *[F.count(f"`{c}`").alias(c) for c in names]).first()
+    hashed = _hashed(table, names)
     keys: list[tuple[str, ...]] = []
     determined: dict[str, list[tuple[str, ...]]] = {c: [] for c in names}
+
+    def known(rules: Iterable[tuple[str, ...]], columns: tuple[str, ...]) -> bool:
+        return any(set(r) <= set(columns) for r in rules)
+
     for size in range(1, len(names) + 1 if filled["_all"] else 0):
-        def known(rules: Iterable[tuple[str, ...]], columns: tuple[str, ...]) -> bool:
-            return any(set(r) <= set(columns) for r in rules)
-
-        new = {s: [c for c in names if c not in s and not known(determined[c], s)] for s in combinations(names, size)}
-        may_be_key = {s for s in new if all(filled[c] == filled["_all"] for c in s) and not known(keys, s)}
-        open_ = [s for s, targets in new.items() if targets or s in may_be_key]
-        if not open_:
-            continue
-        for s, found in _groups(table, open_).items():
-            if s in may_be_key and found["largest"] == 1:
-                keys.append(s)
-            for c in new[s]:
-                if found[c] is False:  # null: no row has values in all of the columns
+        open_ = {s: [c for c in names if c not in s and not known(determined[c], s)] for s in combinations(names, size)}
+        may_be_key = {s for s in open_ if all(filled[c] == filled["_all"] for c in s) and not known(keys, s)}
+        for part in [p for p in PARTS if filled["_all"] >= p * LEAST_GROUPS] + [1]:
+            open_ = {s: targets for s, targets in open_.items() if targets or s in may_be_key}
+            found = _groups(hashed, names, open_, part) if open_ else {}
+            may_be_key -= {s for s, f in found.items() if f["largest"] > 1}
+            if part > 1:
+                open_ = {s: [c for c in targets if not found.get(s, {}).get(c)] for s, targets in open_.items()}
+        keys += [s for s in found if s in may_be_key]
+        for s, f in found.items():
+            for c in open_[s]:
+                if f[c] is False:  # null: no row has values in all of the columns
                     determined[c].append(s)
     return keys, [(s, c) for c, sets in determined.items() for s in sets]
 
